@@ -59,8 +59,13 @@ def replace_partitions(
         overwrite_table(df, name, partition_by)
         return
     cols = spark.read.table(name).columns
-    (
-        df.select(*cols)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(name, overwrite=True)
-    )
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*cols).write.insertInto(name, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

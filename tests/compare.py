@@ -53,6 +53,8 @@ def _canon(v):
         return pd.Timestamp(v).to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if v is pd.NaT:
         return None
     try:
