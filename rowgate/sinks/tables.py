@@ -55,17 +55,19 @@ def replace_partitions(
     overwrite, so rerunning a subset of partitions replaces exactly those and
     leaves the others untouched.
     """
-    if not spark.catalog.tableExists(name):
+    # The write runs in the session of ``df`` (a stream's micro-batch has its own).
+    session = df.sparkSession
+    if not session.catalog.tableExists(name):
         overwrite_table(df, name, partition_by)
         return
-    cols = spark.read.table(name).columns
+    cols = session.read.table(name).columns
     key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    previous = session.conf.get(key, None)
+    session.conf.set(key, "dynamic")
     try:
         df.select(*cols).write.insertInto(name, overwrite=True)
     finally:
         if previous is None:
-            spark.conf.unset(key)
+            session.conf.unset(key)
         else:
-            spark.conf.set(key, previous)
+            session.conf.set(key, previous)
