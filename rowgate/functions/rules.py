@@ -58,7 +58,8 @@ def matches(schema: T.StructType, name: str, pattern: str = EMAIL_PATTERN) -> Co
         return F.lit(False)
     _require_string(schema, name, "pattern")
     c = F.col(name)
-    return c.isNotNull() & blank_trim(c).rlike(f"\\A(?:{pattern})\\z")
+    anchored = pattern if pattern.startswith("\\A") and pattern.endswith("\\z") else f"\\A(?:{pattern})\\z"
+    return c.isNotNull() & blank_trim(c).rlike(anchored)
 
 
 def int_range(schema: T.StructType, name: str, lo: int = AGE_MIN, hi: int = AGE_MAX) -> Column:

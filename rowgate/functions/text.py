@@ -62,7 +62,7 @@ def is_blank(col: Column) -> Column:
 
 
 def unicode_upper(col: Column) -> Column:
-    """Full Unicode upper-casing ('ß' becomes 'SS', dotless 'ı' becomes 'I')."""
+    """Full Unicode upper-casing ('ß' becomes 'SS', dotless '\u0131' becomes 'I')."""
     return F.upper(col)
 
 
