@@ -25,33 +25,65 @@ from rowgate.functions.text import blank_trim
 from rowgate.workspace import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
+def _resolve_hooks(hooks: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Follow ``root -> target`` hooks to their final target (pointer jumping).
+
+    Every hook points to a smaller root, so the hooks form a forest and each
+    jump at least halves the remaining path lengths.
+    """
+    while True:
+        n = hooks.count()
+        step = hooks.select(F.col("root").alias("target"), F.col("target").alias("next"))
+        step = F.broadcast(step) if n <= broadcast_rows else step
+        jumped = (
+            hooks.join(step, "target", "left")
+            .select("root", F.coalesce(F.col("next"), F.col("target")).alias("target"),
+                    F.col("next").isNotNull().alias("_moved"))
+            .checkpoint()
+        )
+        moved = jumped.where(F.col("_moved")).limit(1).count()
+        hooks = jumped.drop("_moved")
+        if moved == 0:
+            return hooks
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared keys.
 
     ``nodes`` has a column ``node`` (unique ids); ``memberships`` has
     ``node, key`` rows (any number of keys per node, duplicates allowed).
-    Returns ``node, component``.  Runs until labels stop changing, however
-    many rounds that takes.
+    Returns ``node, component``.
+
+    Every node points at the root of its tree.  Each round, every root found
+    in a key hooks onto the smallest root found in any of its keys; the hooks
+    (one row per hooking root) are resolved by pointer jumping and applied to
+    all nodes.  A chain of keys therefore collapses in one round plus a
+    logarithmic number of jumps, instead of one round per link.  Rounds run
+    until no root hooks, however many that takes.
     """
     checkpoint_root(nodes.sparkSession)
     edges = memberships.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    parent = nodes.select("node", F.col("node").alias("root")).checkpoint()
     while True:
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("proposed"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.col("proposed") < F.col("label")).alias("_changed"),
-            )
+        roots_in_key = edges.join(parent, "node").select("key", "root")
+        key_min = roots_in_key.groupBy("key").agg(F.min("root").alias("smallest"))
+        hooks = (
+            roots_in_key.join(key_min, "key")
+            .where(F.col("smallest") < F.col("root"))
+            .groupBy("root")
+            .agg(F.min("smallest").alias("target"))
+            .checkpoint()
+        )
+        n = hooks.count()
+        if n == 0:
+            return parent.withColumnRenamed("root", "component")
+        resolved = _resolve_hooks(hooks, broadcast_rows)
+        resolved = F.broadcast(resolved) if n <= broadcast_rows else resolved
+        parent = (
+            parent.join(resolved, "root", "left")
+            .select("node", F.coalesce(F.col("target"), F.col("root")).alias("root"))
             .checkpoint()
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
 
 
 def customer_memberships(raw: DataFrame) -> DataFrame:
