@@ -101,3 +101,38 @@ def identity_clusters(raw: DataFrame) -> DataFrame:
     nodes = raw.select(F.col("record_id").alias("node")).distinct()
     comps = connected_components(nodes, customer_memberships(raw))
     return comps.select(F.col("node").alias("record_id"), F.col("component").alias("cluster_id"))
+
+
+def cluster_size_distribution(clusters: DataFrame) -> DataFrame:
+    """``cluster_records, clusters, records``: how many clusters have each size.
+
+    Sizes are counted per cluster with partial aggregation, so the largest
+    cluster contributes one small row per task, not its records.
+    """
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_records"))
+    return sizes.groupBy("cluster_records").agg(F.count(F.lit(1)).alias("clusters")).select(
+        F.col("cluster_records").cast("bigint").alias("cluster_records"),
+        F.col("clusters").cast("bigint").alias("clusters"),
+        (F.col("cluster_records") * F.col("clusters")).cast("bigint").alias("records"),
+    )
+
+
+def cluster_profiles(raw: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per cluster: records, raw rows, distinct linking ids and distinct linking emails.
+
+    A cluster holding many distinct customer ids is usually glued together by
+    a placeholder id or a shared mailbox rather than being one customer.  The
+    distinct counts are planned by Spark as an expanded two-level
+    aggregation keyed on (cluster, value) first, so one huge cluster is
+    spread over many tasks before its final small merge.
+    """
+    id_key = F.when(present(raw.schema, "customer_id"), blank_trim(F.col("customer_id")))
+    email_key = F.when(matches(raw.schema, "email"), F.lower(blank_trim(F.col("email"))))
+    keyed = raw.select("record_id", id_key.alias("_id"), email_key.alias("_email"))
+    joined = keyed.join(clusters, "record_id")
+    return joined.groupBy("cluster_id").agg(
+        F.countDistinct("record_id").cast("bigint").alias("records"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.countDistinct("_id").cast("bigint").alias("customer_ids"),
+        F.countDistinct("_email").cast("bigint").alias("emails"),
+    )

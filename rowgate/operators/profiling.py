@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,25 +53,33 @@ def size_classes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def failure_counts_by_group(
-    df: DataFrame, group_col: str, rules: Sequence[Rule] = CUSTOMER_RULES
+    df: DataFrame,
+    group_col: str,
+    rules: Sequence[Rule] = CUSTOMER_RULES,
+    extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group and rule: failing rows, all rows and the failure rate.
 
     One aggregation computes every rule's count per group; the result is then
     unpivoted, so each group yields one row per rule even when nothing failed.
+    ``extra_aggs`` (aliased aggregate columns) ride along in the same
+    aggregation and are kept after the group column.
     """
     checks = rule_checks(df, rules)
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
+    aggs = [F.count(F.lit(1)).alias("total_rows"), *extra_aggs]
     aggs += [F.count_if(~ok).alias(f"_f{i}") for i, (_, ok) in enumerate(checks)]
     per_group = df.groupBy(group_col).agg(*aggs)
+    extra_names = per_group.columns[2 : 2 + len(extra_aggs)]
     stack_args = ", ".join(f"'{r.failure}', `_f{i}`" for i, (r, _) in enumerate(checks))
     long = per_group.select(
         group_col,
+        *extra_names,
         "total_rows",
         F.expr(f"stack({len(checks)}, {stack_args}) AS (failure_name, rows)"),
     )
     return long.select(
         group_col,
+        *extra_names,
         "failure_name",
         F.col("rows").cast("bigint").alias("rows"),
         F.col("total_rows").cast("bigint").alias("total_rows"),
@@ -168,3 +176,46 @@ def rate_outliers(
     return per_group.withColumn("z", z).withColumn(
         "outlier", F.col("z").isNotNull() & (F.abs(F.col("z")) > threshold)
     )
+
+
+def rate_drift(
+    per_step: DataFrame,
+    series_col: str,
+    order_cols: Sequence[str],
+    rate_col: str = "failure_rate",
+    trailing: int = 10,
+    min_history: int = 5,
+    min_spread: float = 0.01,
+    threshold: float = 3.0,
+) -> DataFrame:
+    """Compare each step's rate with the trailing steps before it in the same series.
+
+    For every row, the mean and population standard deviation of the rate
+    over the previous ``trailing`` rows of its series (ordered by
+    ``order_cols``) are added, with ``z = (rate - mean) / max(stddev,
+    min_spread)``.  The spread floor makes a rate that jumps away from a flat
+    history (for example from 0 % to 10 %) count as drift instead of giving
+    an undefined score.  ``drift`` is true when at least ``min_history``
+    earlier rows exist and ``z`` exceeds ``threshold``.
+
+    The input is already one row per step and series (an aggregate), so the
+    window's shuffle by series moves only those small rows.
+    """
+    w = Window.partitionBy(series_col).orderBy(*order_cols).rowsBetween(-trailing, -1)
+    rate = F.col(rate_col)
+    n = F.count(rate).over(w)
+    mean = F.avg(rate).over(w)
+    spread = F.stddev_pop(rate).over(w)
+    out = per_step.withColumns(
+        {
+            "trailing_loads": n.cast("bigint"),
+            "trailing_mean": mean.cast("double"),
+            "trailing_stddev": spread.cast("double"),
+        }
+    )
+    z = F.when(
+        F.col("trailing_loads") >= min_history,
+        (rate - F.col("trailing_mean")) / F.greatest(F.col("trailing_stddev"), F.lit(float(min_spread))),
+    )
+    out = out.withColumn("z", z.cast("double"))
+    return out.withColumn("drift", F.coalesce(F.col("z") > F.lit(float(threshold)), F.lit(False)))

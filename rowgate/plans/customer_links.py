@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.operators import validate as V
-from rowgate.operators.identity import identity_clusters
+from rowgate.operators.identity import cluster_profiles, cluster_size_distribution, identity_clusters
 from rowgate.operators.segment_model import SegmentModel, predict_segments, train_segment_model
 from rowgate.plans.customer_rules import bronze
 from rowgate.sources.tables import read_parquet_table
@@ -18,6 +18,28 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_clusters(bronze(spark, data_dir))
 
 
+def identity_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many identity clusters have each number of records.
+
+    A long tail of very large clusters points at placeholder ids or shared
+    mailboxes that merge unrelated customers.
+    """
+    return cluster_size_distribution(identity_clusters(bronze(spark, data_dir)))
+
+
+def largest_identity_clusters(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` identity clusters with the most distinct customer ids, with their record and email counts.
+
+    Ties are broken by more records, then the smaller cluster id.  The
+    ranking is a top-k report: only the profile rows, one per cluster, are
+    sorted.
+    """
+    raw = bronze(spark, data_dir)
+    profiles = cluster_profiles(raw, identity_clusters(raw))
+    order = [F.col("customer_ids").desc(), F.col("records").desc(), F.col("cluster_id").asc()]
+    return profiles.orderBy(*order).limit(k)
+
+
 def only_segment_unknown(raw: DataFrame) -> DataFrame:
     """Distinct records whose only audited failure is an unknown segment."""
     reasons = V.failure_string(V.rule_checks(raw))

@@ -132,6 +132,53 @@ def quarantine_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reasons_by_day(read_parquet_table(spark, data_dir, "quarantine_history"))
 
 
+def rule_failure_drift(
+    spark: SparkSession,
+    data_dir: str,
+    trailing: int = 10,
+    min_history: int = 5,
+    min_spread: float = 0.01,
+    threshold: float = 3.0,
+) -> DataFrame:
+    """Per load and audited rule: the failure rate against the trailing loads before it.
+
+    Loads are ordered by their first arrival (``min(loaded_at)``), ties by
+    load id.  A rule whose failure rate in one load rises more than
+    ``threshold`` spreads above the mean of the previous ``trailing`` loads
+    is flagged, which catches a source that suddenly starts sending, say,
+    malformed emails.  The counts per load come from one aggregation over
+    bronze; only those small rows reach the window.
+    """
+    per_load = P.failure_counts_by_group(
+        bronze(spark, data_dir), "load_id", extra_aggs=[F.min("loaded_at").alias("load_started_at")]
+    )
+    return P.rate_drift(
+        per_load, "failure_name", ["load_started_at", "load_id"],
+        trailing=trailing, min_history=min_history, min_spread=min_spread, threshold=threshold,
+    )
+
+
+def quarantine_release_trend(spark: SparkSession, data_dir: str, unrecorded: str = "unrecorded") -> DataFrame:
+    """Quarantined records that today's audited rules would release, per quarantine day and former failure.
+
+    Each record counts once, at its first quarantine.  A record stored with
+    several failure names counts under each; NULL reasons (early runs stored
+    none) count as ``unrecorded``.  This shows which rule changes free which
+    part of the quarantine before the release job runs.
+    """
+    first = R.first_quarantine_per_record(read_parquet_table(spark, data_dir, "quarantine_history"))
+    ok = V.all_pass(V.rule_checks(first))
+    per_reason = first.groupBy(F.to_date("quarantined_at").alias("day"), F.col("dq_failures")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("r")
+    )
+    names = F.coalesce(F.split(F.col("dq_failures"), ","), F.array(F.lit(unrecorded)))
+    exploded = per_reason.select("day", F.explode(names).alias("former_failure"), "n", "r")
+    summed = exploded.groupBy("day", "former_failure").agg(
+        F.sum("n").cast("bigint").alias("records"), F.sum("r").cast("bigint").alias("released")
+    )
+    return summed.withColumn("kept", (F.col("records") - F.col("released")).cast("bigint"))
+
+
 def stopped_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads whose last run stopped between writes ('stopped') or never ran ('new')."""
     per_load = bronze(spark, data_dir).groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -265,3 +312,40 @@ SELECT b.load_id, CASE WHEN coalesce(c.s, false) THEN 'stopped' ELSE 'new' END A
        b.rows, coalesce(c.runs, 0)::BIGINT AS runs
 FROM b LEFT JOIN c ON b.load_id = c.load_id
 WHERE NOT coalesce(c.q, false)"""
+
+RULE_FAILURE_DRIFT_SQL = f"""
+WITH f AS (SELECT load_id, loaded_at, {FAILURES_STRING_SQL_EXPR} AS r FROM customers_bronze),
+names(failure_name) AS (VALUES ('customer_id_null'), ('email_invalid'), ('age_out_of_range'), ('segment_unknown')),
+loads AS (SELECT load_id, min(loaded_at) AS load_started_at, count(*) AS total_rows FROM f GROUP BY load_id),
+per AS (
+  SELECT l.load_id, l.load_started_at, n.failure_name,
+         (SELECT count(*) FROM f WHERE f.load_id = l.load_id
+            AND list_contains(string_split(f.r, ','), n.failure_name))::BIGINT AS rows,
+         l.total_rows::BIGINT AS total_rows
+  FROM loads l, names n),
+rated AS (SELECT *, rows / total_rows::DOUBLE AS failure_rate FROM per),
+trail AS (
+  SELECT *,
+    count(failure_rate) OVER w::BIGINT AS trailing_loads,
+    avg(failure_rate) OVER w AS trailing_mean,
+    stddev_pop(failure_rate) OVER w AS trailing_stddev
+  FROM rated
+  WINDOW w AS (PARTITION BY failure_name ORDER BY load_started_at, load_id
+               ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
+SELECT load_id, load_started_at, failure_name, rows, total_rows, failure_rate,
+       trailing_loads, trailing_mean, trailing_stddev,
+       CASE WHEN trailing_loads >= 5
+            THEN (failure_rate - trailing_mean) / greatest(trailing_stddev, 0.01) END AS z,
+       coalesce(CASE WHEN trailing_loads >= 5
+                     THEN (failure_rate - trailing_mean) / greatest(trailing_stddev, 0.01) > 3 END, false) AS drift
+FROM trail"""
+
+QUARANTINE_RELEASE_TREND_SQL = f"""
+WITH d AS ({QUARANTINE_HISTORY_DEDUP_SQL}),
+x AS (SELECT CAST(quarantined_at AS DATE) AS day,
+             unnest(coalesce(string_split(dq_failures, ','), ['unrecorded'])) AS former_failure,
+             CASE WHEN {AUDITED_OK_SQL} THEN 1 ELSE 0 END AS released
+      FROM d)
+SELECT day, former_failure, count(*)::BIGINT AS records, sum(released)::BIGINT AS released,
+       (count(*) - sum(released))::BIGINT AS kept
+FROM x GROUP BY day, former_failure"""

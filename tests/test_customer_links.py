@@ -53,6 +53,39 @@ def test_clusters_match_union_find(spark, data_root, folder):
     assert got == union_find_clusters(d)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cluster_sizes_and_profiles_match_union_find(spark, data_root, folder):
+    from collections import Counter, defaultdict
+
+    d = os.path.join(data_root, folder)
+    comp = union_find_clusters(d)
+    sizes = Counter(Counter(comp.values()).values())
+    want_sizes = {(s, c, s * c) for s, c in sizes.items()}
+    got_sizes = {tuple(r) for r in Q.identity_cluster_sizes(spark, d).collect()}
+    assert got_sizes == want_sizes
+
+    keys = duckdb_rows(
+        f"""SELECT record_id,
+               CASE WHEN {ID_OK_SQL_EXPR} THEN trim(customer_id, {BLANKS_SQL_EXPR}) END AS k1,
+               CASE WHEN {EMAIL_OK_SQL_EXPR} THEN lower(trim(email, {BLANKS_SQL_EXPR})) END AS k2
+            FROM customers_bronze""",
+        d,
+    )
+    recs, rows, ids, emails = defaultdict(set), Counter(), defaultdict(set), defaultdict(set)
+    for rid, k1, k2 in keys.itertuples(index=False, name=None):
+        c = comp[int(rid)]
+        recs[c].add(int(rid))
+        rows[c] += 1
+        if isinstance(k1, str):
+            ids[c].add(k1)
+        if isinstance(k2, str):
+            emails[c].add(k2)
+    profile = [(c, len(recs[c]), rows[c], len(ids[c]), len(emails[c])) for c in recs]
+    profile.sort(key=lambda p: (-p[3], -p[1], p[0]))
+    got = [tuple(r) for r in Q.largest_identity_clusters(spark, d).collect()]
+    assert got == profile[:20]
+
+
 def test_components_of_a_chain_and_isolated_nodes(spark):
     # A long chain needs many rounds; node 9 has no keys at all.
     nodes = spark.createDataFrame([(i,) for i in range(10)], "node long")

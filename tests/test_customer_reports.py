@@ -23,6 +23,8 @@ CASES = [
     (Q.quarantine_history_dedup, Q.QUARANTINE_HISTORY_DEDUP_SQL),
     (Q.quarantine_daily_trend, Q.QUARANTINE_DAILY_TREND_SQL),
     (Q.stopped_loads, Q.STOPPED_LOADS_SQL),
+    (Q.rule_failure_drift, Q.RULE_FAILURE_DRIFT_SQL),
+    (Q.quarantine_release_trend, Q.QUARANTINE_RELEASE_TREND_SQL),
 ]
 
 
@@ -59,3 +61,21 @@ def test_approx_quantiles_within_rank_error(spark, data_root, folder):
         positions = [i + 1 for i, a in enumerate(ages) if a == r["age"]]
         assert positions, "estimate must be a value present in the data"
         assert min(abs(p - target) for p in positions) <= 0.01 * n
+
+
+def test_rate_drift_on_built_series(spark):
+    from rowgate.operators.profiling import rate_drift
+
+    # Series "a": six flat loads at 0 %, then a jump to 10 %; "b": steady
+    # noise, then an ordinary value; "c": too little history to judge.
+    rows = [("a", i, 0.0) for i in range(6)] + [("a", 6, 0.10)]
+    rows += [("b", i, 0.2 + (0.01 if i % 2 else -0.01)) for i in range(8)] + [("b", 8, 0.21)]
+    rows += [("c", 0, 0.0), ("c", 1, 0.9)]
+    df = spark.createDataFrame(rows, "s string, step long, failure_rate double")
+    out = {(r["s"], r["step"]): r for r in rate_drift(df, "s", ["step"]).collect()}
+    assert out[("a", 6)]["drift"] and abs(out[("a", 6)]["z"] - 10.0) < 1e-9
+    assert out[("a", 6)]["trailing_loads"] == 6
+    assert not any(out[("a", i)]["drift"] for i in range(6))
+    assert out[("a", 0)]["trailing_loads"] == 0 and out[("a", 0)]["trailing_mean"] is None
+    assert not out[("b", 8)]["drift"]
+    assert out[("c", 1)]["z"] is None and not out[("c", 1)]["drift"]
