@@ -139,6 +139,10 @@ def code_facts(scanned: DataFrame) -> DataFrame:
 
     Each file is parsed by exactly one task; a file that is not valid UTF-8,
     starts with a byte-order mark or does not parse yields only its status.
+    Input batches reach the Python worker capped by
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default) and
+    facts leave in batches of a fixed row count, so worker memory stays
+    bounded however large the corpus or a single file is.
     """
     return scanned.select("path", "text").mapInArrow(_facts_of_batches, FACT_SCHEMA)
 
