@@ -17,7 +17,7 @@ lost executor only recomputes the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowgate.functions.rules import matches, present
@@ -25,25 +25,35 @@ from rowgate.functions.text import blank_trim
 from rowgate.workspace import checkpoint_root
 
 
-def _resolve_hooks(hooks: DataFrame, broadcast_rows: int) -> DataFrame:
+def _checkpoint_counting(df: DataFrame, **counts: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and return aggregates observed by the same job.
+
+    The counts that steer the loop (hooks found, pointers moved) ride along
+    in the job that writes the checkpoint instead of costing a second job.
+    """
+    obs = Observation()
+    out = df.observe(obs, *[c.alias(name) for name, c in counts.items()]).checkpoint()
+    return out, obs.get
+
+
+def _resolve_hooks(hooks: DataFrame, n: int, broadcast_rows: int) -> DataFrame:
     """Follow ``root -> target`` hooks to their final target (pointer jumping).
 
     Every hook points to a smaller root, so the hooks form a forest and each
-    jump at least halves the remaining path lengths.
+    jump at least halves the remaining path lengths.  ``n`` is the number of
+    hooks; jumping never changes it.
     """
     while True:
-        n = hooks.count()
         step = hooks.select(F.col("root").alias("target"), F.col("target").alias("next"))
         step = F.broadcast(step) if n <= broadcast_rows else step
-        jumped = (
-            hooks.join(step, "target", "left")
-            .select("root", F.coalesce(F.col("next"), F.col("target")).alias("target"),
-                    F.col("next").isNotNull().alias("_moved"))
-            .checkpoint()
+        jumped, seen = _checkpoint_counting(
+            hooks.join(step, "target", "left").select(
+                "root", F.coalesce(F.col("next"), F.col("target")).alias("target"), "next"
+            ),
+            moved=F.count_if(F.col("next").isNotNull()),
         )
-        moved = jumped.where(F.col("_moved")).limit(1).count()
-        hooks = jumped.drop("_moved")
-        if moved == 0:
+        hooks = jumped.drop("next")
+        if seen["moved"] == 0:
             return hooks
 
 
@@ -59,7 +69,8 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, broadcast_row
     (one row per hooking root) are resolved by pointer jumping and applied to
     all nodes.  A chain of keys therefore collapses in one round plus a
     logarithmic number of jumps, instead of one round per link.  Rounds run
-    until no root hooks, however many that takes.
+    until no root hooks, however many that takes.  Hook tables are broadcast
+    only when their counted size is at most ``broadcast_rows``.
     """
     checkpoint_root(nodes.sparkSession)
     edges = memberships.select("node", "key").distinct().checkpoint()
@@ -67,17 +78,17 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, broadcast_row
     while True:
         roots_in_key = edges.join(parent, "node").select("key", "root")
         key_min = roots_in_key.groupBy("key").agg(F.min("root").alias("smallest"))
-        hooks = (
+        hooks, seen = _checkpoint_counting(
             roots_in_key.join(key_min, "key")
             .where(F.col("smallest") < F.col("root"))
             .groupBy("root")
-            .agg(F.min("smallest").alias("target"))
-            .checkpoint()
+            .agg(F.min("smallest").alias("target")),
+            hooks=F.count(F.lit(1)),
         )
-        n = hooks.count()
+        n = seen["hooks"]
         if n == 0:
             return parent.withColumnRenamed("root", "component")
-        resolved = _resolve_hooks(hooks, broadcast_rows)
+        resolved = _resolve_hooks(hooks, n, broadcast_rows)
         resolved = F.broadcast(resolved) if n <= broadcast_rows else resolved
         parent = (
             parent.join(resolved, "root", "left")

@@ -95,6 +95,34 @@ def test_components_of_a_chain_and_isolated_nodes(spark):
     assert got == {**{i: 0 for i in range(9)}, 9: 9}
 
 
+def test_components_with_a_hot_key_match_union_find(spark):
+    # One key is shared by a third of the nodes; the rest form chains of
+    # three and isolated nodes, with duplicate memberships.
+    n = 300
+    edges = [(i, "hot") for i in range(0, n, 3)]
+    edges += [(i, f"c{i // 9}") for i in range(1, n, 3)] + [(i, f"c{i // 9}") for i in range(1, n, 3)]
+    edges += [(i, f"d{i // 6}") for i in range(2, n, 3) if i % 4]
+    nodes = spark.createDataFrame([(i,) for i in range(n)], "node long")
+    memberships = spark.createDataFrame(edges, "node long, key string").repartition(7)
+    parent = {i: i for i in range(n)}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    owner = {}
+    for node, key in edges:
+        if key in owner:
+            a, b = find(node), find(owner[key])
+            parent[max(a, b)] = min(a, b)
+        else:
+            owner[key] = node
+    want = {i: find(i) for i in range(n)}
+    got = {r["node"]: r["component"] for r in connected_components(nodes, memberships).collect()}
+    assert got == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_segment_model_accuracy_and_coverage(spark, data_root, folder):
     d = os.path.join(data_root, folder)
