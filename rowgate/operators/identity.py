@@ -1,18 +1,17 @@
 """Link records that share an identifier into clusters (connected components).
 
 Records and identifiers form a bipartite graph: a record points to each of
-its keys (a trimmed customer id, a normalised valid email).  Labels start as
-the record's own id and are propagated by alternating two aggregations --
-the smallest label per key, then the smallest key label per record -- until
-no label changes.  Every record then carries the smallest record id of its
-component.
-
-Each round is two shuffles over the membership rows and nothing else: a key
-shared by a huge number of records (a placeholder id) is reduced by partial
-``min`` aggregation, and its join back to its records is split by adaptive
-skew-join handling.  No pair of records is ever materialised.  Rounds are
-checkpointed to the shared checkpoint folder, so lineage stays short and a
-lost executor only recomputes the current round.
+its keys (a trimmed customer id, a normalised valid email).  Every record
+starts as its own root; each round, roots that share a key hook onto the
+smallest of them, the hooks are resolved by pointer jumping, and the new
+roots are written onto the membership rows.  When no root hooks any more,
+every record carries the smallest record id of its component.
+
+A round shuffles only deduplicated ``(key, root)`` pairs and the hook rows:
+a key shared by a huge number of records (a placeholder id) is reduced by
+partial aggregation, and no pair of records is ever materialised.  Rounds
+are checkpointed to the shared checkpoint folder, so lineage stays short
+and a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -64,22 +63,28 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, broadcast_row
     ``node, key`` rows (any number of keys per node, duplicates allowed).
     Returns ``node, component``.
 
-    Every node points at the root of its tree.  Each round, every root found
-    in a key hooks onto the smallest root found in any of its keys; the hooks
-    (one row per hooking root) are resolved by pointer jumping and applied to
-    all nodes.  A chain of keys therefore collapses in one round plus a
-    logarithmic number of jumps, instead of one round per link.  Rounds run
-    until no root hooks, however many that takes.  Hook tables are broadcast
-    only when their counted size is at most ``broadcast_rows``.
+    Every membership row carries the current root of its node (at first the
+    node itself; all rows of a node always share one root).  Each round,
+    every root found in a key hooks onto the smallest root found in any of
+    its keys; the hooks (one row per hooking root) are resolved by pointer
+    jumping and applied to the membership rows.  A chain of keys therefore
+    collapses in one round plus a logarithmic number of jumps, instead of
+    one round per link.  Rounds run until no root hooks, however many that
+    takes.
+
+    A round reads its ``(key, root)`` pairs straight off the membership
+    rows, deduplicated with partial aggregation, so once a key's nodes share
+    a root (a placeholder id after the first round) it is one row per task.
+    Hooks are applied by a broadcast join when their counted size is at
+    most ``broadcast_rows``, which leaves the membership rows where they are.
     """
     checkpoint_root(nodes.sparkSession)
-    edges = memberships.select("node", "key").distinct().checkpoint()
-    parent = nodes.select("node", F.col("node").alias("root")).checkpoint()
+    labelled = memberships.select("node", "key").distinct().withColumn("root", F.col("node")).checkpoint()
     while True:
-        roots_in_key = edges.join(parent, "node").select("key", "root")
-        key_min = roots_in_key.groupBy("key").agg(F.min("root").alias("smallest"))
+        pairs = labelled.select("key", "root").distinct()
+        key_min = pairs.groupBy("key").agg(F.min("root").alias("smallest"))
         hooks, seen = _checkpoint_counting(
-            roots_in_key.join(key_min, "key")
+            pairs.join(key_min, "key")
             .where(F.col("smallest") < F.col("root"))
             .groupBy("root")
             .agg(F.min("smallest").alias("target")),
@@ -87,14 +92,18 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, broadcast_row
         )
         n = seen["hooks"]
         if n == 0:
-            return parent.withColumnRenamed("root", "component")
+            break
         resolved = _resolve_hooks(hooks, n, broadcast_rows)
         resolved = F.broadcast(resolved) if n <= broadcast_rows else resolved
-        parent = (
-            parent.join(resolved, "root", "left")
-            .select("node", F.coalesce(F.col("target"), F.col("root")).alias("root"))
+        labelled = (
+            labelled.join(resolved, "root", "left")
+            .select("node", "key", F.coalesce(F.col("target"), F.col("root")).alias("root"))
             .checkpoint()
         )
+    roots = labelled.select("node", "root").distinct()
+    return nodes.join(roots, "node", "left").select(
+        "node", F.coalesce(F.col("root"), F.col("node")).alias("component")
+    )
 
 
 def customer_memberships(raw: DataFrame) -> DataFrame:
