@@ -111,12 +111,13 @@ def export_findings(
     Export order is the order of ``roots``, then path, then visit order in
     the file; a global sort writes it across ordered output files.  The total
     is observed during the write, and findings never fail the job.
+    ``out_path`` must not exist yet; an existing folder is never replaced.
     """
     f = findings_of(files, rules, roots)
     root_rank = F.array_position(F.array(*[F.lit(r) for r in roots]), F.substring_index("path", "/", 1))
     ordered = f.orderBy(root_rank, F.col("path"), F.col("ord"), F.col("seq"))
     obs = Observation("audit_total")
-    A.issue_records(ordered).observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").json(out_path)
+    A.issue_records(ordered).observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").json(out_path)
     return AuditExport(out_path, int(obs.get["n"]))
 
 

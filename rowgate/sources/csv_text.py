@@ -217,9 +217,12 @@ def read_csv_files(
 
 
 def write_csv_files(df: DataFrame, path: str) -> None:
-    """Write CSV files with a header, keeping surrounding spaces of values."""
+    """Write CSV files with a header into a new folder, keeping surrounding spaces of values.
+
+    An existing folder at ``path`` is an error rather than being replaced.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
