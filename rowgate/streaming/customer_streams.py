@@ -63,24 +63,23 @@ def write_validated_batch(batch: DataFrame, batch_id: int, spark: SparkSession,
                           rules: Sequence[Rule] = CUSTOMER_RULES) -> None:
     """Validate one micro-batch and write both layers, keyed by ``batch_id``.
 
-    The batch is validated once (persisted for the two writes).  Each layer
-    is partitioned by ``batch_id`` and written with dynamic partition
+    The batch is validated once; the outcome is persisted for the two
+    writes (lost blocks are recomputed from the batch's source files).  Each
+    layer is partitioned by ``batch_id`` and written with dynamic partition
     overwrite, so a batch replayed after a failure replaces its own rows.
     The quarantine time is one instant per micro-batch.
     """
-    batch = batch.persist()
+    outcome = V.audited_outcome(batch, rules).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     try:
-        outcome = V.audited_outcome(batch, rules).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        cols = [c for c in batch.columns]
+        cols = list(batch.columns)
         silver = outcome.where(F.col("layer") == "silver").select(*cols, "batch_id")
         quarantine = outcome.where(F.col("layer") == "quarantine").select(
             *cols, "dq_failures", "quarantined_at", "batch_id"
         )
         replace_partitions(spark, silver, ns.table(SILVER), ["batch_id"])
         replace_partitions(spark, quarantine, ns.table(QUARANTINE), ["batch_id"])
-        outcome.unpersist()
     finally:
-        batch.unpersist()
+        outcome.unpersist()
 
 
 def start_stream_quarantine(stream: DataFrame, ns: Namespace, checkpoint: str,
@@ -141,6 +140,20 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "appe
 # --------------------------------------------------------------------------
 
 
+def _failures_per_window(agg: DataFrame, checks) -> DataFrame:
+    """Unpivot per-window rule counts ``f0..fn`` to one row per rule with at least one failure."""
+    pairs = F.array(
+        *[F.struct(F.lit(r.failure).alias("failure_name"), F.col(f"f{i}").alias("failures"))
+          for i, (r, _) in enumerate(checks)]
+    )
+    return agg.select(
+        as_wall_clock(F.col("w.start")).alias("window_start"), F.col("rows"), F.explode(pairs).alias("p")
+    ).select(
+        "window_start", "p.failure_name", F.col("p.failures").cast("bigint").alias("failures"),
+        F.col("rows").cast("bigint").alias("rows"),
+    ).where(F.col("failures") >= 1)
+
+
 def hourly_failure_counts(stream: DataFrame, event_time: str = "loaded_at", delay: str = "1 hour",
                           rules: Sequence[Rule] = CUSTOMER_RULES) -> DataFrame:
     """Per one-hour window of ``event_time``: rows and failures per rule, emitted once closed.
@@ -159,16 +172,7 @@ def hourly_failure_counts(stream: DataFrame, event_time: str = "loaded_at", dela
             *[F.count_if(~ok).alias(f"f{i}") for i, (_, ok) in enumerate(checks)],
         )
     )
-    pairs = F.array(
-        *[F.struct(F.lit(r.failure).alias("failure_name"), F.col(f"f{i}").alias("failures"))
-          for i, (r, _) in enumerate(checks)]
-    )
-    return agg.select(
-        as_wall_clock(F.col("w.start")).alias("window_start"), F.col("rows"), F.explode(pairs).alias("p")
-    ).select(
-        "window_start", "p.failure_name", F.col("p.failures").cast("bigint").alias("failures"),
-        F.col("rows").cast("bigint").alias("rows"),
-    ).where(F.col("failures") >= 1)
+    return _failures_per_window(agg, checks)
 
 
 def hourly_failure_counts_batch(rows: DataFrame, event_time: str = "loaded_at",
@@ -178,14 +182,7 @@ def hourly_failure_counts_batch(rows: DataFrame, event_time: str = "loaded_at",
     agg = rows.groupBy(F.window(as_event_time(event_time), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(~ok).alias(f"f{i}") for i, (_, ok) in enumerate(checks)]
     )
-    pairs = F.array(
-        *[F.struct(F.lit(r.failure).alias("failure_name"), F.col(f"f{i}").alias("failures"))
-          for i, (r, _) in enumerate(checks)]
-    )
-    return agg.select(as_wall_clock(F.col("w.start")).alias("window_start"), "rows", F.explode(pairs).alias("p")).select(
-        "window_start", "p.failure_name", F.col("p.failures").cast("bigint").alias("failures"),
-        F.col("rows").cast("bigint").alias("rows"),
-    ).where(F.col("failures") >= 1)
+    return _failures_per_window(agg, checks)
 
 
 # --------------------------------------------------------------------------
