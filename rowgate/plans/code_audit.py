@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rowgate.operators import code_audit as A
 from rowgate.sinks.tables import overwrite_table
 from rowgate.sources.tables import Namespace, read_parquet_table
-from rowgate.workspace import run_namespace, scratch_path
+from rowgate.workspace import cut_lineage, run_namespace, scratch_path
 
 FINDING_COLUMNS = ["path", "line", "rule_id", "severity", "type", "effort_minutes", "message", "engine_id"]
 
@@ -162,11 +162,11 @@ def run_incremental_audit(
             if mark is not None:
                 start = mark
     changed = files.where(F.col("modified_at") >= F.lit(start).cast("timestamp_ntz"))
-    fresh = findings_of(changed, rules, roots).select(*FINDING_COLUMNS).checkpoint()
+    fresh = cut_lineage(findings_of(changed, rules, roots).select(*FINDING_COLUMNS))
     if spark.catalog.tableExists(table):
         redone = A.scan_sources(changed, roots).select("path")
         kept = spark.read.table(table).join(redone, "path", "left_anti")
-        overwrite_table(kept.unionByName(fresh).checkpoint(), table)
+        overwrite_table(cut_lineage(kept.unionByName(fresh)), table)
     else:
         overwrite_table(fresh, table)
     overwrite_table(files.agg(F.max("modified_at").alias("next_start")), state)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowgate.sinks.tables import append_table, overwrite_table
 from rowgate.sources import csv_text as C
 from rowgate.sources.tables import Namespace, read_parquet_table
-from rowgate.workspace import run_namespace
+from rowgate.workspace import cut_lineage, run_namespace
 
 SILVER = "customers_silver"
 BRONZE = "customers_bronze"
@@ -55,7 +55,7 @@ def run_csv_bronze_load(spark: SparkSession, lines: DataFrame, ns: Namespace) ->
     result and no good line is lost or written twice.
     """
     ns.create(spark)
-    classified = C.classify_lines(lines).checkpoint()
+    classified = cut_lineage(C.classify_lines(lines))
     good = classified.where(F.col("status") == "good").select(
         *C.CUSTOMER_CSV_COLUMNS, F.col("file_path").alias("source_file"), "line_no"
     )

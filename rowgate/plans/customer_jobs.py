@@ -34,7 +34,7 @@ from rowgate.plans.customer_rules import (
 )
 from rowgate.sinks.tables import append_table, backup_table, overwrite_table, replace_partitions
 from rowgate.sources.tables import Namespace, read_parquet_table, read_table
-from rowgate.workspace import run_namespace
+from rowgate.workspace import cut_lineage, run_namespace
 
 SILVER = "customers_silver"
 QUARANTINE = "customers_quarantine"
@@ -338,7 +338,7 @@ def run_incremental_job(
     run_id = run_id if run_id is not None else _new_run_id()
     commits_name = ns.table(COMMITS)
     # The load list is fixed once, before any commit is written.
-    loads = pending_loads(raw, spark.read.table(commits_name)).checkpoint()
+    loads = cut_lineage(pending_loads(raw, spark.read.table(commits_name)))
     if loads.isEmpty():
         return loads
     todo = raw.join(broadcast_if_small(loads), "load_id", "left_semi").select(*raw.columns)
@@ -413,7 +413,7 @@ def run_silver_upsert(spark: SparkSession, raw: DataFrame, ns: Namespace) -> str
     with the same input leaves the table unchanged.
     """
     name = ns.table(SILVER)
-    merged = merge_latest(spark.read.table(name), upsert_candidates(raw)).checkpoint()
+    merged = cut_lineage(merge_latest(spark.read.table(name), upsert_candidates(raw)))
     overwrite_table(merged, name)
     return name
 
@@ -496,14 +496,14 @@ def run_quarantine_reprocess(spark: SparkSession, ns: Namespace) -> DataFrame:
     every record considered, checkpointed so it reflects this run.
     """
     qname, sname = ns.table(QUARANTINE), ns.table(SILVER)
-    status = reprocess_status(R.first_quarantine_per_record(spark.read.table(qname))).checkpoint()
+    status = cut_lineage(reprocess_status(R.first_quarantine_per_record(spark.read.table(qname))))
     released = status.where(F.col("status") == "release")
     append_table(
         released.select(*[F.col("segment_now").alias(c) if c == "segment" else F.col(c) for c in BRONZE_COLUMNS]),
         sname,
     )
     ids = released.select("record_id")
-    kept = spark.read.table(qname).join(ids, "record_id", "left_anti").checkpoint()
+    kept = cut_lineage(spark.read.table(qname).join(ids, "record_id", "left_anti"))
     overwrite_table(kept, qname)
     return status
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rowgate.sources.tables import Namespace
 
@@ -29,6 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` reliably into the session's shared checkpoint folder.
+
+    The rows are written once and later reads start from them, so a lost
+    executor never forces the plan before the cut to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/rowgate/{label}-{uuid.uuid4().hex[:12]}"
