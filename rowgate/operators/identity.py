@@ -3,15 +3,18 @@
 Records and identifiers form a bipartite graph: a record points to each of
 its keys (a trimmed customer id, a normalised valid email).  Every record
 starts as its own root; each round, roots that share a key hook onto the
-smallest of them, the hooks are resolved by pointer jumping, and the new
-roots are written onto the membership rows.  When no root hooks any more,
-every record carries the smallest record id of its component.
-
-A round shuffles only deduplicated ``(key, root)`` pairs and the hook rows:
-a key shared by a huge number of records (a placeholder id) is reduced by
-partial aggregation, and no pair of records is ever materialised.  Rounds
-are checkpointed to the shared checkpoint folder, so lineage stays short
-and a lost executor only recomputes the current round.
+smallest of them, the hooks are resolved by pointer jumping, and the
+``(key, root)`` pairs are rewritten to the new roots, which contracts the
+graph.  When no root hooks any more, every record's root, found by applying
+each round's hooks in turn, is the smallest record id of its component.
+
+A round works on the deduplicated ``(key, root)`` pairs of the contracted
+graph and the hook rows only: a key shared by a huge number of records (a
+placeholder id) collapses to one pair per root, and no pair of records is
+ever materialised.  The membership rows are read once at the start and the
+records once at the end.  Rounds are checkpointed to the shared checkpoint
+folder, so lineage stays short and a lost executor only recomputes the
+current round.
 """
 
 from __future__ import annotations
@@ -63,25 +66,25 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, broadcast_row
     ``node, key`` rows (any number of keys per node, duplicates allowed).
     Returns ``node, component``.
 
-    Every membership row carries the current root of its node (at first the
-    node itself; all rows of a node always share one root).  Each round,
-    every root found in a key hooks onto the smallest root found in any of
-    its keys; the hooks (one row per hooking root) are resolved by pointer
-    jumping and applied to the membership rows.  A chain of keys therefore
-    collapses in one round plus a logarithmic number of jumps, instead of
-    one round per link.  Rounds run until no root hooks, however many that
-    takes.
-
-    A round reads its ``(key, root)`` pairs straight off the membership
-    rows, deduplicated with partial aggregation, so once a key's nodes share
-    a root (a placeholder id after the first round) it is one row per task.
-    Hooks are applied by a broadcast join when their counted size is at
-    most ``broadcast_rows``, which leaves the membership rows where they are.
+    The rounds run on ``(key, root)`` pairs, at first the distinct
+    memberships with every node its own root.  Each round, every root found
+    in a key hooks onto the smallest root found in any of its keys; the
+    hooks (one row per hooking root) are resolved by pointer jumping, and
+    the pairs are rewritten to the resolved roots and deduplicated.  A chain
+    of keys therefore collapses in one round plus a logarithmic number of
+    jumps, and the pairs shrink every round as roots merge.  Rounds run until
+    no root hooks, however many that takes; then every key holds one root,
+    which is the smallest node of its component.
+
+    A node's component is its id mapped through each round's resolved hooks
+    in turn (a root hooked in one round never appears in later rounds).  A
+    hook table is joined by broadcast when its counted size is at most
+    ``broadcast_rows``, and by a shuffle join otherwise.
     """
     checkpoint_root(nodes.sparkSession)
-    labelled = memberships.select("node", "key").distinct().withColumn("root", F.col("node")).checkpoint()
+    pairs = memberships.select("key", F.col("node").alias("root")).distinct().checkpoint()
+    rounds = []
     while True:
-        pairs = labelled.select("key", "root").distinct()
         key_min = pairs.groupBy("key").agg(F.min("root").alias("smallest"))
         hooks, seen = _checkpoint_counting(
             pairs.join(key_min, "key")
@@ -94,16 +97,20 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, broadcast_row
         if n == 0:
             break
         resolved = _resolve_hooks(hooks, n, broadcast_rows)
-        resolved = F.broadcast(resolved) if n <= broadcast_rows else resolved
-        labelled = (
-            labelled.join(resolved, "root", "left")
-            .select("node", "key", F.coalesce(F.col("target"), F.col("root")).alias("root"))
+        rounds.append((resolved, n))
+        pairs = (
+            pairs.join(F.broadcast(resolved) if n <= broadcast_rows else resolved, "root", "left")
+            .select("key", F.coalesce(F.col("target"), F.col("root")).alias("root"))
+            .distinct()
             .checkpoint()
         )
-    roots = labelled.select("node", "root").distinct()
-    return nodes.join(roots, "node", "left").select(
-        "node", F.coalesce(F.col("root"), F.col("node")).alias("component")
-    )
+    out = nodes.select("node", F.col("node").alias("component"))
+    for resolved, n in rounds:
+        step = resolved.select(F.col("root").alias("component"), "target")
+        out = out.join(F.broadcast(step) if n <= broadcast_rows else step, "component", "left").select(
+            "node", F.coalesce(F.col("target"), F.col("component")).alias("component")
+        )
+    return out
 
 
 def customer_memberships(raw: DataFrame) -> DataFrame:
