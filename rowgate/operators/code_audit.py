@@ -144,7 +144,14 @@ def code_facts(scanned: DataFrame) -> DataFrame:
     facts leave in batches of a fixed row count, so worker memory stays
     bounded however large the corpus or a single file is.
     """
-    return scanned.select("path", "text").mapInArrow(_facts_of_batches, FACT_SCHEMA)
+    files = scanned.select("path", "text")
+    # Parsing is the costly step: when the listing arrives in fewer splits than
+    # the cluster runs tasks (one large file of a table), spread the files by
+    # path first, so every core parses; otherwise keep the scan's splits.
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < slots:
+        files = files.repartition(slots, "path")
+    return files.mapInArrow(_facts_of_batches, FACT_SCHEMA)
 
 
 RULE_S001 = "pyspark:S001"
