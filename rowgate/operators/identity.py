@@ -119,6 +119,12 @@ def customer_memberships(raw: DataFrame) -> DataFrame:
     email_key = F.when(
         matches(raw.schema, "email"), F.concat(F.lit("email:"), F.lower(blank_trim(F.col("email"))))
     )
+    # Trimming and matching every email is the costly step: when the records
+    # arrive in fewer splits than the cluster runs tasks (one large row group),
+    # spread them by id first so every core works; otherwise keep the splits.
+    slots = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < slots:
+        raw = raw.repartition(slots, "record_id")
     keyed = raw.select(F.col("record_id").alias("node"), F.array_compact(F.array(id_key, email_key)).alias("keys"))
     return keyed.select("node", F.explode("keys").alias("key"))
 
