@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontaminate, mixture, secret_scan
+from rowgate.llm import decontaminate, mixture, secret_scan, token_records
 from rowgate.sources.tables import read_parquet_table
+from rowgate.workspace import scratch_path
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +41,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(_span_list(of(*base)), 256).alias("base_sha256"), _span_list(F.col("spans")).alias("spans"))
+
+
+def token_records_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place and checksum in freshly written token-id files."""
+    folder = scratch_path(spark, "token-records")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    width = token_records.write_token_records(read_parquet_table(spark, data_dir, "documents"), folder, tokenizer)
+    index = spark.read.parquet(f"{folder}/index")
+    read = token_records.read_token_records(spark, folder, width).select("file", "offset", "ids_crc32")
+    return index.join(read, ["file", "offset"]).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32", "file", "offset", "length")
