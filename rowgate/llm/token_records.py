@@ -78,8 +78,8 @@ class TextEncoder:
     text may be encoded word by word.  Other tokenizers get whole texts.
     """
 
-    #: Words remembered at once, about 250 MB.
-    REMEMBERED = 1_500_000
+    #: Words remembered for good, about 150 MB; frequent words come among the first.
+    REMEMBERED = 800_000
 
     def __init__(self, definition: str, width: int):
         from tokenizers import Tokenizer
@@ -92,6 +92,8 @@ class TextEncoder:
             parts["model"]["type"] == "BPE" and not parts.get("normalizer") and before.get("type") == "ByteLevel"
             and before.get("use_regex", True) and not before.get("add_prefix_space")
             and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in parts["added_tokens"]))
+        reserved = "".join(t["content"] for t in parts["added_tokens"])
+        self.closing = np.isin(np.arange(256), [ord(c) for c in ".,;:!?)*" if c not in reserved])
         self.known: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.bytes_of = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
@@ -101,31 +103,36 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.type).tobytes() for e in found]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Encode new words, thousands joined into one text wherever the joint is a safe cut."""
+        found: dict[bytes, bytes] = {}
         run = [w for w in words if w[0] in b" \t\n\v\f\r" and _ends_plainly(w)]
         for at in range(0, len(run), 5000):
             part = run[at:at + 5000]
             ids = np.array(self.tokenizer.encode(b"".join(part).decode(), add_special_tokens=False).ids, self.type)
             cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(list(map(len, part)))) + 1
-            self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, np.append(0, cuts), cuts))
-        rest = [w for w in words if w not in self.known]
-        self.known.update(zip(rest, self._encode([w.decode() for w in rest])))
+            raw, step = ids.tobytes(), ids.itemsize
+            at_byte = [0, *(cuts * step).tolist()]
+            found.update((w, raw[a:b]) for w, a, b in zip(part, at_byte, at_byte[1:]))
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, self._encode([w.decode() for w in rest])))
+        return found
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as little-endian integers; none for a missing text."""
         if not self.by_word:
             return self._encode([t or "" for t in texts.to_pylist()])
         data, offsets = text_buffers(texts)
-        starts = _word_starts(data, offsets)
+        starts = _word_starts(data, offsets, self.closing)
         bounds = np.append(starts, len(data))
         words = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-        self._learn([w for w in distinct if w not in self.known])
-        ids = [self.known[w] for w in distinct]
+        known = self.known
+        new = self._encode_words([w for w in distinct if w not in known])
+        ids = [known[w] if w in known else new[w] for w in distinct]
+        if len(known) < self.REMEMBERED:
+            known.update(new)
         flat = np.frombuffer(b"".join(ids), self.type)
         counts = np.fromiter(map(len, ids), np.int64, len(ids)) // flat.itemsize
         word = words.indices.to_numpy()
@@ -144,16 +151,19 @@ def _ends_plainly(word: bytes) -> bool:
     return word[-2] != 0xC2 and not 0xE1 <= word[-3] <= 0xE3
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts may be cut for encoding: at each text's start and where a run of white space starts.
+def _word_starts(data: np.ndarray, offsets: np.ndarray, closing: np.ndarray) -> np.ndarray:
+    """Where texts may be cut for encoding.
 
-    A cut after a character that might itself be white space is left out.
+    At each text's start, where white space starts (unless the character before
+    might itself be white space), and between an ASCII letter and ``closing`` punctuation.
     """
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     cut = blank.copy()
     cut[1:] &= ~(blank[:-1] | ((data[:-1] >= 28) & (data[:-1] <= 31)))
     cut[2:] &= data[:-2] != 0xC2  # U+0085, U+00A0
     cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)  # U+1680 to U+3000
+    letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+    cut[1:] |= letter[:-1] & closing[data[1:]]
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
 
