@@ -78,8 +78,11 @@ class TextEncoder:
     text may be encoded word by word.  Other tokenizers get whole texts.
     """
 
-    #: Words remembered for good, about 150 MB; frequent words come among the first.
-    REMEMBERED = 800_000
+    #: Words remembered for good, about 80 MB; frequent words come among the first.
+    REMEMBERED = 400_000
+
+    #: An unbroken run of letters, with the blank before it.
+    _LETTERS = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 
     def __init__(self, definition: str, width: int):
         from tokenizers import Tokenizer
@@ -95,6 +98,16 @@ class TextEncoder:
         reserved = "".join(t["content"] for t in parts["added_tokens"])
         self.closing = np.isin(np.arange(256), [ord(c) for c in ".,;:!?)*" if c not in reserved])
         self.known: dict[bytes, bytes] = {}
+        self.plain = Tokenizer.from_str(json.dumps(parts | {"pre_tokenizer": None}))
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.bytes_of[list(vocabulary.values())] = list(map(len, vocabulary))  # one character stands for one byte
+        # The byte alphabet: printable Latin-1 stands for itself, the other bytes follow from U+0100.
+        hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+        self.alphabet = {b: 256 + i for i, b in enumerate(hidden)}
+        reserved = "".join(t["content"] for t in parts["added_tokens"])
+        self.closing = np.isin(np.arange(256), [ord(c) for c in ".,;:!?)*" if c not in reserved])
+        self.known: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.bytes_of = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         self.bytes_of[list(vocabulary.values())] = list(map(len, vocabulary))  # one character stands for one byte
@@ -104,15 +117,16 @@ class TextEncoder:
         return [np.array(e.ids, self.type).tobytes() for e in found]
 
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Encode new words, thousands joined into one text wherever the joint is a safe cut."""
+        """Encode new words; plain letters skip the splitting step, thousands at a time."""
         found: dict[bytes, bytes] = {}
-        run = [w for w in words if w[0] in b" \t\n\v\f\r" and _ends_plainly(w)]
-        for at in range(0, len(run), 5000):
-            part = run[at:at + 5000]
-            ids = np.array(self.tokenizer.encode(b"".join(part).decode(), add_special_tokens=False).ids, self.type)
+        letters = [w for w in words if self._LETTERS.fullmatch(w)]
+        for at in range(0, len(letters), 5000):
+            part = letters[at:at + 5000]
+            split = [w.decode("latin-1").translate(self.alphabet) for w in part]
+            done = self.plain.encode_batch_fast([split], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(done[0].ids, self.type)
             cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(list(map(len, part)))) + 1
-            raw, step = ids.tobytes(), ids.itemsize
-            at_byte = [0, *(cuts * step).tolist()]
+            raw, at_byte = ids.tobytes(), [0, *(cuts * ids.itemsize).tolist()]
             found.update((w, raw[a:b]) for w, a, b in zip(part, at_byte, at_byte[1:]))
         rest = [w for w in words if w not in found]
         found.update(zip(rest, self._encode([w.decode() for w in rest])))
@@ -144,13 +158,6 @@ class TextEncoder:
         return [out[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def _ends_plainly(word: bytes) -> bool:
-    """Whether the last character is surely no white space."""
-    if word[-1] < 128:
-        return word[-1] > 32
-    return word[-2] != 0xC2 and not 0xE1 <= word[-3] <= 0xE3
-
-
 def _word_starts(data: np.ndarray, offsets: np.ndarray, closing: np.ndarray) -> np.ndarray:
     """Where texts may be cut for encoding.
 
