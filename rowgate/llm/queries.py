@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontaminate, mixture, secret_scan, token_records
+from rowgate.llm import decontaminate, mixture, quality, secret_scan, token_records
 from rowgate.sources.tables import read_parquet_table
 from rowgate.workspace import scratch_path
 
@@ -52,3 +52,12 @@ def token_records_index(spark: SparkSession, data_dir: str) -> DataFrame:
     read = token_records.read_token_records(spark, folder, width).select("file", "offset", "ids_crc32")
     return index.join(read, ["file", "offset"]).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document, learnt from three quarters of the labels."""
+    docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_parquet_table(spark, data_dir, "labels").where(~held_out)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels), keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
