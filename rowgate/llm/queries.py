@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontaminate, mixture, quality, secret_scan, token_records
+from rowgate.llm import decontaminate, jaccard_join, mixture, quality, secret_scan, token_records
 from rowgate.sources.tables import read_parquet_table
 from rowgate.workspace import scratch_path
 
@@ -61,3 +61,10 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_parquet_table(spark, data_dir, "labels").where(~held_out)
     scored = quality.score_quality(docs, quality.fit_quality(docs, labels), keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word shingles."""
+    found = jaccard_join.group_similar(
+        read_parquet_table(spark, data_dir, "documents"), words=4, threshold=jaccard_join.Threshold(85, 100))
+    return found.withColumnRenamed("component", "component_id")

@@ -105,12 +105,6 @@ class TextEncoder:
         # The byte alphabet: printable Latin-1 stands for itself, the other bytes follow from U+0100.
         hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
         self.alphabet = {b: 256 + i for i, b in enumerate(hidden)}
-        reserved = "".join(t["content"] for t in parts["added_tokens"])
-        self.closing = np.isin(np.arange(256), [ord(c) for c in ".,;:!?)*" if c not in reserved])
-        self.known: dict[bytes, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.bytes_of = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
-        self.bytes_of[list(vocabulary.values())] = list(map(len, vocabulary))  # one character stands for one byte
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
