@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.columns import free_name
+from rowgate.llm.sieve import build_sieve, may_hold
 from rowgate.llm.words import NON_BLANK, find_words, mix, slices
 from rowgate.operators.identity import connected_components
 from rowgate.workspace import cut_lineage
@@ -40,8 +41,6 @@ ENTRIES_PER_TASK = 250_000
 #: Sets and shingles of one block of a candidate group.
 SETS_PER_BLOCK = 1000
 SHINGLES_PER_BLOCK = 2_000_000
-#: Bits of the filter that keeps most sets without candidates out of the last shuffle.
-SIEVE_BITS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -232,7 +231,6 @@ def group_similar(docs: DataFrame, *, words: int = 5, threshold: Threshold = Thr
     ``component`` is the smallest key that links of similar documents lead to.
     Shingles are runs of ``words`` words; a shorter text is one shingle.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,19 +267,12 @@ def group_similar(docs: DataFrame, *, words: int = 5, threshold: Threshold = Thr
         lambda table: pa.Table.from_batches(_buckets(iter(table.to_batches()))), "print long, least long")
     candidates = _groups(met)
 
-    # Gather the candidates' shingles; the sieve spares most other sets the way.
-    words_set = candidates.selectExpr(f"int(pmod(print, {SIEVE_BITS})) AS slot").groupBy(
-        F.expr("slot div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, slot % 32))").alias("bits")).toArrow()
-    bits = np.zeros(SIEVE_BITS // 32, np.uint32)
-    bits[words_set.column("word").to_numpy()] = words_set.column("bits").to_numpy().astype(np.uint32)
-    sieve = spark.sparkContext.broadcast(bits)
+    sieve = build_sieve(candidates, "print")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = Sets.of(part.column("text"), words)
-            at = sets.prints % SIEVE_BITS
-            maybe = (sets.sizes > 0) & (sieve.value[at // 32] >> (at % 32).astype(np.uint32) & np.uint32(1) > 0)
-            rows = np.flatnonzero(maybe)
+            rows = np.flatnonzero((sets.sizes > 0) & may_hold(sieve.value, sets.prints))
             rows = rows[np.unique(sets.prints[rows], return_index=True)[1]]
             bounds = np.append(0, np.cumsum(sets.sizes))
             yield pa.RecordBatch.from_arrays(

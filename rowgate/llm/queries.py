@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontaminate, jaccard_join, mixture, quality, secret_scan, token_records
+from rowgate.llm import (
+    decontaminate, jaccard_join, knn_join, licence_scan, mixture, quality, secret_scan, sentence_spans, surrogates,
+    token_records,
+)
 from rowgate.sources.tables import read_parquet_table
 from rowgate.workspace import scratch_path
 
@@ -47,11 +50,8 @@ def token_records_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum in freshly written token-id files."""
     folder = scratch_path(spark, "token-records")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    width = token_records.write_token_records(read_parquet_table(spark, data_dir, "documents"), folder, tokenizer)
-    index = spark.read.parquet(f"{folder}/index")
-    read = token_records.read_token_records(spark, folder, width).select("file", "offset", "ids_crc32")
-    return index.join(read, ["file", "offset"]).select(
-        F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+    index = token_records.write_and_verify(read_parquet_table(spark, data_dir, "documents"), folder, tokenizer)
+    return index.select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32", "file", "offset", "length")
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,29 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = jaccard_join.group_similar(
         read_parquet_table(spark, data_dir, "documents"), words=4, threshold=jaccard_join.Threshold(85, 100))
     return found.withColumnRenamed("component", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that occur earlier in the corpus."""
+    docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sentence_spans.drop_repeated_passages(docs).select(
+        "doc_id", "text", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+        F.array_sort("removed").alias("removed"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector."""
+    vectors = knn_join.quantise(read_parquet_table(spark, data_dir, "embeddings"))
+    return knn_join.top_k(vectors, F.col("id") % 100 == 0).withColumnRenamed("id", "vec_id")
+
+
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences that each document states or is."""
+    docs = read_parquet_table(spark, data_dir, "documents")
+    return licence_scan.find_licences(docs, licence_scan.known_licences(spark))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_SECRET", "local"))

@@ -268,3 +268,11 @@ def read_token_records(spark: SparkSession, folder: str, width: int) -> DataFram
 
     return _files(spark, folder).mapInArrow(
         decode, "file string, offset long, key long, ids binary, ids_crc32 long")
+
+
+def write_and_verify(docs: DataFrame, folder: str, tokenizer_file: str, **options) -> DataFrame:
+    """Write record files, read them back and return the index with each record's ``ids_crc32``."""
+    spark = docs.sparkSession
+    width = write_token_records(docs, folder, tokenizer_file, **options)
+    read = read_token_records(spark, folder, width).select("file", "offset", "ids_crc32")
+    return spark.read.parquet(f"{folder}/index").join(read, ["file", "offset"])
