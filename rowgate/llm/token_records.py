@@ -31,11 +31,12 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowgate.llm.words import slices, text_buffers
+from rowgate.llm.words import hash_ranges, slices, text_buffers
 
 TEXT_BYTES_PER_FILE = 32 << 20
 NO_KEY = -(1 << 63)
@@ -75,11 +76,12 @@ class TextEncoder:
     """Encodes texts with a tokenizer, remembering the ids of words it has met.
 
     Byte-level BPE never merges across the start of white space, so such a
-    text may be encoded word by word.  Other tokenizers get whole texts.
+    text may be encoded word by word.  Words are known by 64-bit fingerprints.
+    Other tokenizers get whole texts.
     """
 
-    #: Words remembered for good, about 80 MB; frequent words come among the first.
-    REMEMBERED = 400_000
+    #: Words remembered for good, about 60 MB; frequent words come among the first.
+    REMEMBERED = 2_000_000
 
     #: An unbroken run of letters, with the blank before it.
     _LETTERS = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
@@ -97,7 +99,9 @@ class TextEncoder:
             and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in parts["added_tokens"]))
         reserved = "".join(t["content"] for t in parts["added_tokens"])
         self.closing = np.isin(np.arange(256), [ord(c) for c in ".,;:!?)*" if c not in reserved])
-        self.known: dict[bytes, bytes] = {}
+        # Fingerprints of known words in order; where each one's ids start in ``ids``, and how many there are.
+        self.known, self.starts, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, self.type)
         self.plain = Tokenizer.from_str(json.dumps(parts | {"pre_tokenizer": None}))
         vocabulary = self.tokenizer.get_vocab()
         self.bytes_of = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
@@ -110,48 +114,60 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.type).tobytes() for e in found]
 
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Encode new words; plain letters skip the splitting step, thousands at a time."""
-        found: dict[bytes, bytes] = {}
-        letters = [w for w in words if self._LETTERS.fullmatch(w)]
-        for at in range(0, len(letters), 5000):
-            part = letters[at:at + 5000]
-            split = [w.decode("latin-1").translate(self.alphabet) for w in part]
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of new words, where each word's start and how many it has; plain letters skip the splitting step."""
+        plain = np.fromiter((self._LETTERS.fullmatch(w) is not None for w in words), bool, len(words))
+        parts, counts = [np.empty(0, self.type)], np.empty(len(words), np.int64)
+        order = np.append(np.flatnonzero(plain), np.flatnonzero(~plain))
+        for at in range(0, int(plain.sum()), 5000):
+            part = order[at:min(at + 5000, int(plain.sum()))]
+            split = [words[i].decode("latin-1").translate(self.alphabet) for i in part]
             done = self.plain.encode_batch_fast([split], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(done[0].ids, self.type)
-            cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(list(map(len, part)))) + 1
-            raw, at_byte = ids.tobytes(), [0, *(cuts * ids.itemsize).tolist()]
-            found.update((w, raw[a:b]) for w, a, b in zip(part, at_byte, at_byte[1:]))
-        rest = [w for w in words if w not in found]
-        found.update(zip(rest, self._encode([w.decode() for w in rest])))
-        return found
+            parts.append(np.array(done[0].ids, self.type))
+            ends = np.cumsum([len(words[i]) for i in part])
+            counts[part] = np.diff(np.searchsorted(np.cumsum(self.bytes_of[parts[-1]]), ends) + 1, prepend=0)
+        rest = order[int(plain.sum()):]
+        for i, ids in zip(rest, self._encode([words[i].decode() for i in rest])):
+            parts.append(np.frombuffer(ids, self.type))
+            counts[i] = len(parts[-1])
+        starts = np.empty(len(words), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(parts), starts, counts
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as little-endian integers; none for a missing text."""
         if not self.by_word:
             return self._encode([t or "" for t in texts.to_pylist()])
         data, offsets = text_buffers(texts)
-        starts = _word_starts(data, offsets, self.closing)
-        bounds = np.append(starts, len(data))
-        words = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        known = self.known
-        new = self._encode_words([w for w in distinct if w not in known])
-        ids = [known[w] if w in known else new[w] for w in distinct]
-        if len(known) < self.REMEMBERED:
-            known.update(new)
-        flat = np.frombuffer(b"".join(ids), self.type)
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // flat.itemsize
-        word = words.indices.to_numpy()
-        after = np.cumsum(counts[word])
-        before = after - counts[word]
-        shift = (np.cumsum(counts) - counts)[word] - before
-        out = flat[np.arange(after[-1] if len(after) else 0) + np.repeat(shift, counts[word])]
-        cuts = np.append(0, after)[np.searchsorted(starts, offsets)]
+        begins = _word_starts(data, offsets, self.closing)
+        ends = np.append(begins[1:], len(data))[:len(begins)]
+        word, distinct = pd.factorize(hash_ranges(data, begins, ends, _EVERY_BYTE))
+        first = np.empty(len(distinct), np.int64)
+        first[word[::-1]] = np.arange(len(word))[::-1]
+        new = first[~np.isin(distinct, self.known, assume_unique=True)]
+        ids, starts, counts = self._encode_words([data[begins[i]:ends[i]].tobytes() for i in new])
+        order = np.argsort(distinct[word[new]])
+        fresh = distinct[word[new]][order]
+        place = np.searchsorted(self.known, fresh)
+        known = np.insert(self.known, place, fresh)
+        starts = np.insert(self.starts, place, starts[order] + len(self.ids))
+        counts = np.insert(self.counts, place, counts[order])
+        ids = np.append(self.ids, ids)
+        if len(self.known) < self.REMEMBERED:
+            self.known, self.starts, self.counts, self.ids = known, starts, counts, ids
+        at = np.searchsorted(known, distinct)
+        own = counts[at][word]
+        after = np.cumsum(own)
+        shift = starts[at][word] - (after - own)
+        out = ids[np.arange(after[-1] if len(after) else 0) + np.repeat(shift, own)]
+        cuts = np.append(0, after)[np.searchsorted(begins, offsets)]
         return [out[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+#: Values of the bytes for fingerprints that tell all texts apart.
+_EVERY_BYTE = np.arange(1, 257, dtype=np.uint16)
+
+
 def _word_starts(data: np.ndarray, offsets: np.ndarray, closing: np.ndarray) -> np.ndarray:
     """Where texts may be cut for encoding.
 

@@ -98,6 +98,12 @@ def words_of_bytes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) ->
     joined = cuts[cuts > 0]
     closes[joined] |= inside[joined - 1]
     ends = np.flatnonzero(closes)
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    return Words(data, offsets, hash_ranges(data, starts, ends, table), rows, starts, ends)
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Fingerprints of non-empty byte ranges in order, each byte valued by ``table``."""
     hashes = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):  # windows bound the eight-byte temporaries below
@@ -109,8 +115,7 @@ def words_of_bytes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) ->
         values = table[data[within + np.repeat(s, lengths)]].astype(np.uint64)
         hashes[done:upto] = np.add.reduceat(values * _powers(int(lengths.max()))[within], first)
         done = upto
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    return Words(data, offsets, mix(hashes), rows, starts, ends)
+    return mix(hashes)
 
 
 _POWERS = np.ones(1, np.uint64)
