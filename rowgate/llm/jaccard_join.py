@@ -11,9 +11,9 @@ Of the plain segments, a set indexes its fullest ones, by an order that all
 sets share; as many as are needed for two similar sets to meet.
 
 Sets that meet, even through others, form a candidate group.  Only these are
-gathered, and every pair of different sets in a group is verified by counting
-common shingles.  Large groups are split into blocks, and each pair of blocks
-is a task, so no group is too large and no pair becomes a row.
+gathered, and all sets of a group that are alike in size are verified by
+counting common shingles.  Large groups are split into blocks, and each pair of
+blocks is a task, so no group is too large and no pair becomes a row.
 
 Equal sets are one set throughout.  Shingles and sets are known by 64-bit
 fingerprints.  A text without words is linked with nothing.
@@ -243,7 +243,8 @@ def group_similar(docs: DataFrame, *, words: int = 5, threshold: Threshold = Thr
     measured = cut_lineage(source.mapInArrow(measure, "key long, n_shingles long, print long"))
     distinct = measured.where("print is not null").groupBy("print").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
-    crowd, total = distinct.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    crowd, total, largest = distinct.agg(
+        F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0)), F.coalesce(F.max("n_shingles"), F.lit(1))).first()
     buckets = total // (2 * ENTRIES_PER_TASK) + 1
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,16 +281,21 @@ def group_similar(docs: DataFrame, *, words: int = 5, threshold: Threshold = Thr
                  pa.array([sets.shingles[bounds[r]:bounds[r + 1]].tobytes() for r in rows], pa.binary())],
                 ["print", "shingles"])
 
-    sized = candidates.join(distinct.select("print", "n_shingles"), "print")
-    blocks = sized.groupBy("group").agg(F.greatest(
+    # Similar sets are in the same size band or in neighbouring ones, so each set joins its own and the one below.
+    highs = [high for _, high in threshold.bands(largest)]
+    size, band = F.col("n_shingles"), F.size(F.filter(F.array(*map(F.lit, highs)), lambda high: high < F.col("n_shingles")))
+    below = F.element_at(F.array(*map(F.lit, highs)), F.greatest("band", F.lit(1)))
+    reaches = (F.col("band") > 0) & (size * threshold.num <= below * threshold.den)
+    members = (candidates.join(distinct.select("print", "n_shingles"), "print").withColumn("band", band)
+               .withColumn("band", F.explode(F.when(reaches, F.array(F.col("band"), F.col("band") - 1))
+                                             .otherwise(F.array("band")))))
+    blocks = members.groupBy("group", "band").agg(F.count("*").alias("sets"), F.greatest(
         F.ceil(F.count("*") / SETS_PER_BLOCK), F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK)).alias("blocks"))
     block = F.pmod(F.xxhash64("print"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: (b != block) | (F.col("blocks") == 1))
-    gathered = source.mapInArrow(gather, "print long, shingles binary").dropDuplicates(["print"])
-    dealt = (gathered.join(candidates.join(blocks, "group"), "print")
-             .withColumn("other", F.explode(others))
-             .select("group", F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high"),
-                     "print", "shingles"))
+    tasks = members.join(blocks.where("sets > 1"), ["group", "band"]).withColumn("other", F.explode(others)).select(
+        "print", "group", "band", F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high"))
+    dealt = source.mapInArrow(gather, "print long, shingles binary").dropDuplicates(["print"]).join(tasks, "print")
 
     def verify(table: pa.Table) -> pa.Table:
         prints = table.column("print").to_numpy()
@@ -297,7 +303,7 @@ def group_similar(docs: DataFrame, *, words: int = 5, threshold: Threshold = Thr
         linked = group != np.arange(len(group))
         return pa.table({"print": prints[linked], "least": prints[group[linked]]})
 
-    links = dealt.groupBy("group", "low", "high").applyInArrow(verify, "print long, least long")
+    links = dealt.groupBy("group", "band", "low", "high").applyInArrow(verify, "print long, least long")
     linked = distinct.join(_groups(links), "print", "left").withColumn("group", F.coalesce("group", "print"))
     least = linked.groupBy("group").agg(F.min("key").alias("component"))
     found = linked.join(least, "group").select("print", "component")
@@ -306,8 +312,10 @@ def group_similar(docs: DataFrame, *, words: int = 5, threshold: Threshold = Thr
 
 
 def keep_one_of_each(docs: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:
-    """One document of each group of similar ones, the one with the smallest key; all columns stay."""
-    own = free_name(docs, "kept_key")
-    groups = group_similar(docs, key=key, **options)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component"))).select(F.col(key).alias(own)).distinct()
-    return docs.join(kept, docs[key].eqNullSafe(kept[own]), "left_semi")
+    """One document of each group of similar ones, the one with the smallest key; all columns stay.
+
+    Rows that repeat a key are one document.
+    """
+    own = free_name(docs, "dropped_key")
+    dropped = group_similar(docs, key=key, **options).where(F.col(key) != F.col("component")).select(F.col(key).alias(own))
+    return docs.join(dropped, docs[key] == dropped[own], "left_anti")
