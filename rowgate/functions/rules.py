@@ -58,17 +58,19 @@ def matches(schema: T.StructType, name: str, pattern: str = EMAIL_PATTERN) -> Co
         return F.lit(False)
     _require_string(schema, name, "pattern")
     c = F.col(name)
-    anchored = pattern if pattern.startswith("\\A") and pattern.endswith("\\z") else f"\\A(?:{pattern})\\z"
-    return c.isNotNull() & blank_trim(c).rlike(anchored)
+    return c.isNotNull() & blank_trim(c).rlike(f"\\A(?:{pattern})\\z")
 
 
-def int_range(schema: T.StructType, name: str, lo: int = AGE_MIN, hi: int = AGE_MAX) -> Column:
-    """A whole number from ``lo`` to ``hi``; false for any non-integral column."""
+def int_range(schema: T.StructType, name: str, lo: int | None = AGE_MIN, hi: int | None = AGE_MAX) -> Column:
+    """A whole number from ``lo`` to ``hi``; false for any non-integral column.  A missing limit doesn't bind."""
     f = _field(schema, name)
     if f is None or not isinstance(f.dataType, INTEGRAL_TYPES):
         return F.lit(False)
     c = F.col(name)
-    return c.isNotNull() & c.between(F.lit(lo), F.lit(hi))
+    in_range = c.isNotNull()
+    if lo is not None:
+        in_range &= c >= lo
+    return in_range if hi is None else in_range & (c <= hi)
 
 
 def allowed(schema: T.StructType, name: str, values: Sequence[str] = CUSTOMER_SEGMENTS) -> Column:
@@ -112,8 +114,6 @@ CUSTOMER_RULES: tuple[Rule, ...] = (
     Rule("segment_unknown", "segment", "allowed", allowed_values=CUSTOMER_SEGMENTS),
 )
 
-MAX_CONFIGURED_RULES = 10_000
-
 
 def rules_from_table(config: DataFrame) -> tuple[Rule, ...]:
     """Build rules from a configuration table.
@@ -121,13 +121,9 @@ def rules_from_table(config: DataFrame) -> tuple[Rule, ...]:
     Columns: ``column_name, check_kind, pattern, min_value, max_value,
     allowed_values, failure_name, position, enabled``.  Only enabled rows are
     used, ordered by ``position``.  A rule table is configuration, not data, so
-    it is read to the driver once while the plan is built, after checking that
-    it is small.
+    it is read to the driver while the plan is built.
     """
     enabled = config.where(F.col("enabled")).orderBy("position", "failure_name")
-    n = enabled.count()
-    if n > MAX_CONFIGURED_RULES:
-        raise ValueError(f"{n} enabled rules exceed the limit of {MAX_CONFIGURED_RULES}")
     rules = []
     for r in enabled.select(
         "column_name", "check_kind", "pattern", "min_value", "max_value",

@@ -115,10 +115,15 @@ def _file_facts(path: str, text: str | None) -> Iterator[tuple]:
         stack.extend(reversed(list(ast.iter_child_nodes(node))))
 
 
+def _storable(value):
+    """Text with lone surrogates escaped, which valid source code may hold and UTF-8 may not."""
+    return value.encode("utf-8", "backslashreplace").decode() if isinstance(value, str) else value
+
+
 def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
     cols = list(zip(*rows)) if rows else [[] for _ in _ARROW_SCHEMA]
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(c), type=f.type) for c, f in zip(cols, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA
+        [pa.array([_storable(v) for v in c], type=f.type) for c, f in zip(cols, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA
     )
 
 

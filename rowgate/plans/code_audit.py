@@ -149,19 +149,18 @@ def run_incremental_audit(
     """Re-audit files changed since the last high-water mark.
 
     The start is ``start`` when given, else the mark stored by the previous
-    run, else a default.  Earlier findings of re-audited files are replaced
+    run; without either, all files are audited.  Earlier findings of re-audited files are replaced
     in the findings table, and the largest ``modified_at`` seen becomes the
     next start.  Returns the new findings.
     """
     ns.create(spark)
     state, table = ns.table(AUDIT_STATE), ns.table(AUDIT_FINDINGS)
     if start is None:
-        start = DEFAULT_AUDIT_START
         if spark.catalog.tableExists(state):
             mark = spark.read.table(state).agg(F.max("next_start").alias("m")).first()["m"]
             if mark is not None:
                 start = mark
-    changed = files.where(F.col("modified_at") >= F.lit(start).cast("timestamp_ntz"))
+    changed = files if start is None else files.where(F.col("modified_at") >= F.lit(start).cast("timestamp_ntz"))
     fresh = cut_lineage(findings_of(changed, rules, roots).select(*FINDING_COLUMNS))
     if spark.catalog.tableExists(table):
         redone = A.scan_sources(changed, roots).select("path")

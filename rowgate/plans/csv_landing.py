@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.sinks.tables import append_table, overwrite_table
+from rowgate.sinks.tables import overwrite_table, replace_partitions
 from rowgate.sources import csv_text as C
 from rowgate.sources.tables import Namespace, read_parquet_table
 from rowgate.workspace import cut_lineage, run_namespace
@@ -49,7 +49,9 @@ def csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_csv_bronze_load(spark: SparkSession, lines: DataFrame, ns: Namespace) -> tuple[str, str]:
-    """Append good lines, typed, to bronze and write bad lines with reasons to a bad-records table.
+    """Write good lines, typed, to bronze and bad lines with reasons to a bad-records table.
+
+    Lines of a file delivered again replace the earlier ones; other files stay.
 
     The classification is checkpointed once so both writes read the same
     result and no good line is lost or written twice.
@@ -60,8 +62,9 @@ def run_csv_bronze_load(spark: SparkSession, lines: DataFrame, ns: Namespace) ->
         *C.CUSTOMER_CSV_COLUMNS, F.col("file_path").alias("source_file"), "line_no"
     )
     bad = classified.where(F.col("status") == "bad").select("file_path", "line_no", "reason", "raw_line")
-    append_table(good, ns.table(BRONZE))
-    overwrite_table(bad, ns.table(BAD_RECORDS))
+    files = classified.select("file_path").distinct()
+    replace_partitions(spark, good, ns.table(BRONZE), ["source_file"], files.withColumnRenamed("file_path", "source_file"))
+    replace_partitions(spark, bad, ns.table(BAD_RECORDS), ["file_path"], files)
     return ns.table(BRONZE), ns.table(BAD_RECORDS)
 
 

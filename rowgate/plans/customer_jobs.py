@@ -212,9 +212,9 @@ def namespace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_namespace("env")
     raw = bronze(spark, data_dir).select(*SEED_COLUMNS)
     parts = []
-    for env, df in (("dev", raw.where(F.col("age") >= 18)), ("prod", raw)):
+    for env in ("dev", "prod"):
         ns = Namespace(base.catalog, f"{base.schema}_{env}")
-        seed_bronze(spark, df, ns)
+        seed_bronze(spark, raw, ns)
         parts.append(
             spark.read.table(ns.table(BRONZE)).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(env).alias("environment"),
@@ -299,7 +299,8 @@ def write_quarantine_by_load(
     ns.create(spark)
     _, bad = V.split_valid_invalid(raw)
     name = ns.table(QUARANTINE)
-    replace_partitions(spark, bad.withColumn("quarantined_at", _stamp(quarantined_at)), name, ["load_id"])
+    replace_partitions(spark, bad.withColumn("quarantined_at", _stamp(quarantined_at)), name, ["load_id"],
+                       covered=raw.select("load_id"))
     return name
 
 
@@ -353,10 +354,10 @@ def run_incremental_job(
             commits_name,
         )
 
-    replace_partitions(spark, good, ns.table(SILVER), ["load_id"])
+    replace_partitions(spark, good, ns.table(SILVER), ["load_id"], covered=loads)
     commit("silver")
     stamped = bad.withColumn("quarantined_at", _stamp(quarantined_at))
-    replace_partitions(spark, stamped, ns.table(QUARANTINE), ["load_id"])
+    replace_partitions(spark, stamped, ns.table(QUARANTINE), ["load_id"], covered=loads)
     commit("quarantine")
     return loads
 

@@ -47,13 +47,15 @@ def backup_name(name: str, suffix: str = "_bkp") -> str:
 
 
 def replace_partitions(
-    spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str]
+    spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str], covered: DataFrame | None = None
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
     The first write creates the table; later writes use dynamic partition
     overwrite, so rerunning a subset of partitions replaces exactly those and
-    leaves the others untouched.
+    leaves the others untouched.  ``covered`` lists the values of a single
+    partition column that are being rewritten; those without rows in ``df``
+    lose their old partition.
     """
     # The write runs in the session of ``df`` (a stream's micro-batch has its own).
     session = df.sparkSession
@@ -71,3 +73,8 @@ def replace_partitions(
             session.conf.unset(key)
         else:
             session.conf.set(key, previous)
+    if covered is not None:
+        (column,) = partition_by
+        emptied = covered.select(column).distinct().join(df.select(column).distinct(), column, "left_anti")
+        for row in emptied.toLocalIterator():
+            session.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = {row[0]!r})")

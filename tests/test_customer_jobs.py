@@ -69,48 +69,54 @@ def test_rerun_keeps_silver_and_doubles_quarantine(spark, sf0001):
     assert spark.read.table(first.quarantine).count() == 2 * q1
 
 
-# The ten made-up rows of the original demo's seed: six valid, then one defect each.
+# Made-up rows: three clean, then four with one or more defects.
 SEED_ROWS = [
-    ("C001", "ana@example.org", 22, "RETAIL"),
-    ("C002", "ben@example.org", 35, "retail"),
-    ("C003", "cat@example.org", 41, "WHOLESALE"),
-    ("C004", "dan@example.org", 63, "Wholesale"),
-    ("C005", "eve@example.org", 29, "ONLINE"),
-    ("C006", "fay@example.org", 50, "ONLINE"),
-    (None, "gus@example.org", 30, "RETAIL"),
-    ("C008", "no-at-sign.example.org", 30, "RETAIL"),
-    ("C009", "ivy@example.org", 5, "ONLINE"),
-    ("C010", "joe@example.org", 30, "B2B"),
+    ("K31", "t.lund@mail.net", 118, "online"),
+    ("K17", "wei@firm.co", 19, "Retail"),
+    ("K22", None, 44, "WHOLESALE"),
+    ("K05", "noor@firm.co", 77, "wholesale"),
+    ("", "sam@firm.co", 200, "RETAIL"),
+    ("K40", "kim@firm", 33, "partner"),
+    ("K41", "lea@firm.co", None, "ONLINE"),
 ]
 
 
-def test_seed_gives_six_and_four_then_eight(spark):
-    ns = run_namespace("seed10")
-    assert J.seed_bronze(spark, SEED_ROWS, ns) == 10
+def test_seeded_rows_are_split_and_counted(spark):
+    ns = run_namespace("seeded")
+    assert J.seed_bronze(spark, SEED_ROWS, ns) == 7
     raw = spark.read.table(ns.table(J.BRONZE))
-    result = J.run_audited_job(spark, raw, ns)
-    counts = {r["layer"]: r["rows"] for r in J.layer_counts_of(spark, result).collect()}
-    assert counts == {"silver": 6, "quarantine": 4}
-    reasons = sorted(r["dq_failures"] for r in spark.read.table(result.quarantine).collect())
-    assert reasons == ["age_out_of_range", "customer_id_null", "email_invalid", "segment_unknown"]
-    J.run_audited_job(spark, raw, ns)
-    counts = {r["layer"]: r["rows"] for r in J.layer_counts_of(spark, result).collect()}
-    assert counts == {"silver": 6, "quarantine": 8}
+    for run in (1, 2):
+        result = J.run_audited_job(spark, raw, ns)
+        counts = {r["layer"]: r["rows"] for r in J.layer_counts_of(spark, result).collect()}
+        assert counts == {"silver": 3, "quarantine": 4 * run}
+    reasons = {r["dq_failures"] for r in spark.read.table(result.quarantine).collect()}
+    assert reasons == {"email_invalid", "customer_id_null,age_out_of_range", "email_invalid,segment_unknown", "age_out_of_range"}
 
 
-def test_lenient_job_writes_eight_and_returns_ten(spark):
-    ns = run_namespace("lenient10")
+def test_lenient_job_keeps_rows_with_id_mail_and_age(spark):
+    ns = run_namespace("lenient")
     J.seed_bronze(spark, SEED_ROWS, ns)
-    n = J.run_lenient_job(spark, spark.read.table(ns.table(J.BRONZE)), ns)
-    assert n == 10
-    assert spark.read.table(ns.table(J.SILVER)).count() == 8
-    assert spark.read.table(ns.table(J.SILVER + "_bkp")).count() == 8
+    assert J.run_lenient_job(spark, spark.read.table(ns.table(J.BRONZE)), ns) == 7
+    kept = {r["customer_id"] for r in spark.read.table(ns.table(J.SILVER)).collect()}
+    assert kept == {"K31", "K17", "K05", "K40"}
+    assert spark.read.table(ns.table(J.SILVER + "_bkp")).count() == 4
 
 
 def test_namespaces_are_isolated(spark, sf0001):
-    rows = {r["environment"]: r["rows"] for r in J.namespace_tables(spark, sf0001).collect()}
-    assert rows["prod"] == customer_rules.bronze(spark, sf0001).count()
-    assert rows["dev"] < rows["prod"]
+    tables = {r["environment"]: r for r in J.namespace_tables(spark, sf0001).collect()}
+    whole = customer_rules.bronze(spark, sf0001).count()
+    assert tables["dev"]["rows"] == tables["prod"]["rows"] == whole
+    spark.sql(f"TRUNCATE TABLE {tables['dev']['qualified_name']}")
+    assert spark.read.table(tables["prod"]["qualified_name"]).count() == whole
+
+
+def test_rerun_without_rejects_leaves_none(spark):
+    schema = "customer_id string, email string, age int, segment string, load_id bigint"
+    load = lambda age: spark.createDataFrame([("K1", "a@b.net", age, "RETAIL", 3), ("K2", "a@b.net", 5, "RETAIL", 4)], schema)
+    ns = run_namespace("corrected")
+    name = J.write_quarantine_by_load(spark, load(7), ns)
+    J.write_quarantine_by_load(spark, load(70).where("load_id = 3"), ns)
+    assert [r["customer_id"] for r in spark.read.table(name).collect()] == ["K2"]
 
 
 def test_failed_backup_write_raises(spark):

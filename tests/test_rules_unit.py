@@ -19,52 +19,46 @@ def _eval(spark, values, ddl, rule):
     return [r[0] for r in df.select(rule(df.schema, "v")).collect()]
 
 
-def test_present(spark):
-    assert _eval(spark, ["abc", "", "   ", None], "v string", present) == [True, False, False, False]
-    assert _eval(spark, [0], "v int", present) == [True]
+def test_text_is_present_unless_blank_only(spark):
+    assert _eval(spark, ["\t\u2003", None, "0", " x"], "v string", present) == [False, False, True, True]
+    assert _eval(spark, [None, -1], "v int", present) == [False, True]
 
 
-def test_email(spark):
-    values = ["user@example.org", "  user@example.org  ", "user.example.org", "user@example", "@example.org", None, ""]
-    assert _eval(spark, values, "v string", matches) == [True, True, False, False, False, False, False]
+def test_mail_needs_one_at_sign_and_a_letter_ending(spark):
+    cases = {"a@b.co\n": True, "a@b@c.com": False, "a b@c.com": False, "a@b.c0": False, "a@b.c.de": True, "a@b.d": False}
+    assert _eval(spark, list(cases), "v string", matches) == list(cases.values())
 
 
-def test_int_range(spark):
-    assert _eval(spark, [18, 120, 17, 121, None], "v int", int_range) == [True, True, False, False, False]
-    assert _eval(spark, ["30"], "v string", int_range) == [False]
-    assert _eval(spark, [True], "v boolean", int_range) == [False]
-    assert _eval(spark, [30.0], "v double", int_range) == [False]
+def test_configured_pattern_is_matched_whole(spark):
+    rule = lambda schema, name: matches(schema, name, "\\Aa|b\\z")
+    assert _eval(spark, ["abc", "a", "b", "xb"], "v string", rule) == [False, True, True, False]
 
 
-def test_allowed(spark):
-    values = ["RETAIL", "retail", " online ", "B2B", None]
-    assert _eval(spark, values, "v string", allowed) == [True, True, True, False, False]
+def test_range_takes_whole_numbers_and_may_be_open(spark):
+    assert _eval(spark, [121, 120, None, 18, 17], "v bigint", int_range) == [False, True, False, True, False]
+    assert _eval(spark, [44.0], "v float", int_range) == [False]
+    assert _eval(spark, [-5, 500, None], "v int", lambda s, n: int_range(s, n, None, 120)) == [True, False, False]
 
 
-def test_normalize_category(spark):
-    df = spark.createDataFrame([("retail",), (" Online ",), ("B2B",), (None,)], "v string")
-    got = [r[0] for r in df.select(normalize_category(F.col("v"))).collect()]
-    assert got == ["RETAIL", "ONLINE", "UNKNOWN", "UNKNOWN"]
-    again = [r[0] for r in df.select(normalize_category(normalize_category(F.col("v")))).collect()]
-    assert again == got
+def test_category_ignores_case_and_padding(spark):
+    cases = {"wholesale\t": ("WHOLESALE", True), "RETAILER": ("UNKNOWN", False), "": ("UNKNOWN", False), "oNLINE": ("ONLINE", True)}
+    df = spark.createDataFrame([(v,) for v in cases], "v string")
+    got = df.select(normalize_category(F.col("v")), allowed(df.schema, "v")).collect()
+    assert [tuple(r) for r in got] == list(cases.values())
 
 
-def test_fill_missing(spark):
-    df = spark.createDataFrame([(None,), ("",), ("OPEN",)], "v string")
-    assert [r[0] for r in df.select(fill_missing(F.col("v"))).collect()] == ["MISSING", "", "OPEN"]
+def test_only_null_is_filled(spark):
+    df = spark.createDataFrame([("x",), (" ",), (None,)], "v string")
+    assert [r[0] for r in df.select(fill_missing(F.col("v"))).collect()] == ["x", " ", "MISSING"]
 
 
-def test_failure_list_order(spark):
-    df = spark.createDataFrame([("C1", "u@example.org", 40, "RETAIL"), (None, "no-at-sign", 5, "B2B")], BRONZE4)
-    got = [r[0] for r in df.select(V.failure_list(V.rule_checks(df))).collect()]
-    assert got == [[], ["customer_id_null", "email_invalid", "age_out_of_range", "segment_unknown"]]
-
-
-def test_split_valid_invalid(spark):
-    df = spark.createDataFrame([("C1", "u@example.org", 40, "retail"), ("C2", "bad", 40, "RETAIL")], BRONZE4)
-    good, bad = V.split_valid_invalid(df)
-    assert [tuple(r) for r in good.collect()] == [("C1", "u@example.org", 40, "RETAIL")]
-    assert [tuple(r) for r in bad.collect()] == [("C2", "bad", 40, "RETAIL", "email_invalid")]
+def test_split_keeps_rejects_raw_with_all_their_reasons(spark):
+    # Made-up rows: a padded but clean one, one with two defects, one with none of its fields right.
+    rows = [("K7", " q@shop.net ", 18, " online"), ("K8", "q@shop.net", 130, "b2b"), (" ", "q@shop", None, None)]
+    good, bad = V.split_valid_invalid(spark.createDataFrame(rows, BRONZE4))
+    assert [tuple(r) for r in good.collect()] == [("K7", " q@shop.net ", 18, "ONLINE")]
+    assert sorted(tuple(r)[-1] for r in bad.collect()) == [
+        "age_out_of_range,segment_unknown", "customer_id_null,email_invalid,age_out_of_range,segment_unknown"]
 
 
 def test_absent_column_fails_and_text_email_is_required(spark):
