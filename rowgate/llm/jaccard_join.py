@@ -7,8 +7,9 @@ differences depends on the sizes, and each set is indexed under its own band
 and the one below.  For each band a cost estimate decides how many segments
 are indexed as they are and how many with all their one-deletion neighbours:
 small sets, whose segments would often be common lines, get neighbourhoods.
-Of the plain segments, a set indexes its fullest ones, by an order that all
-sets share; as many as are needed for two similar sets to meet.
+Of the plain segments, a set indexes those with the most infrequent shingles,
+by an order that all sets share; as many as are needed for two similar sets to
+meet.  So passages that many documents quote don't bring them together.
 
 Sets that meet, even through others, form a candidate group.  Only these are
 gathered, and all sets of a group that are alike in size are verified by
@@ -22,8 +23,10 @@ fingerprints.  A text without words is linked with nothing.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ from rowgate.workspace import cut_lineage
 
 #: Index entries of one bucket task, at 12 bytes each.
 ENTRIES_PER_TASK = 250_000
+#: Shingles are counted in this many slots, as a power of two; the marks of frequent ones take a byte each.
+SLOT_BITS = 20
 #: Sets and shingles of one block of a candidate group.
 SETS_PER_BLOCK = 1000
 SHINGLES_PER_BLOCK = 2_000_000
@@ -80,20 +85,29 @@ class Scheme:
     near: int
 
 
+_NORMAL = NormalDist()
+
+
 @functools.cache
 def allocate(size: int, apart: int, crowd: int) -> Scheme:
     """The cheapest cut for sets of ``size`` that differ in up to ``apart`` places, among ``crowd`` sets.
 
     The cost counts index entries and the unrelated sets expected in each
-    entry's bucket, where about ten shingles of a text are common lines.
+    entry's bucket, where about ten shingles of a text are common lines.  Plain
+    segments draw a crowd only where fewer than ``kept`` hold anything else,
+    whose expected number follows from the normal approximation.
     """
     common = min(0.5, 10 / size)
     best = None
     for near in range(apart // 2 + 2):
         kept = max(0, apart + 1 - 2 * near)
-        plain = kept + (kept + 3) // 4 if kept else 0
+        plain = kept + (kept + 1) // 2
         each = size / (plain + 2 * near)
-        cost = kept * (1 + crowd * common ** each) + near * (1 + 2 * each) * (1 + crowd * common ** max(2 * each - 1, 0))
+        empty = math.exp(-each * (1 - common))
+        spread = math.sqrt(plain * empty * (1 - empty)) or 1.0
+        spare = (plain * (1 - empty) - kept) / spread
+        crowded = spread * (_NORMAL.pdf(spare) - spare * _NORMAL.cdf(-spare)) if kept else 0
+        cost = kept + crowd * crowded + near * (1 + 2 * each) * (1 + crowd * common ** max(2 * each - 1, 0))
         if best is None or cost < best[0]:
             best = cost, Scheme(plain, kept, near)
     return best[1]
@@ -142,8 +156,16 @@ def _sum_by(groups: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return low + (np.bincount(groups, (values >> np.uint64(32)).astype(float), n).astype(np.uint64) << np.uint64(32))
 
 
-def index_entries(sets: Sets, threshold: Threshold, crowd: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ``(signature, row)`` under which similar sets are sure to meet."""
+def slots(shingles: np.ndarray) -> np.ndarray:
+    """The slot in which each shingle is counted."""
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def index_entries(sets: Sets, threshold: Threshold, crowd: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ``(signature, row)`` under which similar sets are sure to meet.
+
+    ``common`` marks the slots of frequent shingles (see :func:`frequent_shingles`).
+    """
     signatures, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for number, (low, high) in enumerate(threshold.bands(int(sets.sizes.max(initial=0)))):
         apart = threshold.most_apart(high)
@@ -159,7 +181,8 @@ def index_entries(sets: Sets, threshold: Threshold, crowd: int) -> tuple[np.ndar
         sums = _sum_by(cell, values, len(members) * width)
         tag = mix(np.arange(width, dtype=np.uint64) + np.uint64(number << 32))
         if scheme.kept:
-            filled = np.minimum(np.bincount(cell, minlength=len(sums)), 255).astype(np.uint64)
+            telling = cell[~common[slots(own.shingles)]]
+            filled = np.minimum(np.bincount(telling, minlength=len(sums)), 255).astype(np.uint64)
             by_row = (mix(sums + np.tile(tag, len(members))) >> np.uint64(8)) | (np.uint64(255) - filled) << np.uint64(56)
             by_row = by_row.reshape(-1, width)[:, :scheme.plain]
             signatures.append(np.partition(by_row, scheme.kept - 1, axis=1)[:, :scheme.kept].ravel())
@@ -200,6 +223,27 @@ def link_sets(shingles: list[np.ndarray], threshold: Threshold) -> np.ndarray:
     return group
 
 
+def frequent_shingles(source: DataFrame, words: int) -> np.ndarray:
+    """Marks of the slots that hold far more of all texts' shingles than the average slot.
+
+    They only guide which segments are indexed; similar sets meet with any marks.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        for part in slices(batches, "text"):
+            counts += np.bincount(slots(find_words(part.column("text"), NON_BLANK).windows(words)[0]), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "often"])
+
+    counts = cut_lineage(source.select("text").mapInArrow(count, "slot int, often long").groupBy("slot").agg(
+        F.sum("often").alias("often")))
+    mean = (counts.agg(F.sum("often")).first()[0] or 0) / (1 << SLOT_BITS)
+    marks = np.zeros(1 << SLOT_BITS, bool)
+    marks[counts.where(F.col("often") > 4 * mean + 16).select("slot").toArrow().column("slot").to_numpy()] = True
+    return marks
+
+
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sets that meet in a bucket, each with the smallest one there."""
     signatures, prints = [], []
@@ -246,12 +290,13 @@ def group_similar(docs: DataFrame, *, words: int = 5, threshold: Threshold = Thr
     crowd, total, largest = distinct.agg(
         F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0)), F.coalesce(F.max("n_shingles"), F.lit(1))).first()
     buckets = total // (2 * ENTRIES_PER_TASK) + 1
+    common = docs.sparkSession.sparkContext.broadcast(frequent_shingles(source, words))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = Sets.of(part.column("text"), words)
             sets = sets.take(np.unique(sets.prints, return_index=True)[1])
-            signatures, rows = index_entries(sets, threshold, 1 << crowd.bit_length())
+            signatures, rows = index_entries(sets, threshold, 1 << crowd.bit_length(), common.value)
             bucket = (signatures >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             short, prints = signatures[order].astype(np.uint32), sets.prints[rows[order]]
