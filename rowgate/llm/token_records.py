@@ -38,7 +38,10 @@ from pyspark.sql import functions as F
 
 from rowgate.llm.words import hash_ranges, slices, text_buffers
 
-TEXT_BYTES_PER_FILE = 32 << 20
+#: A reader holds a whole file.
+TEXT_BYTES_PER_FILE = 16 << 20
+#: Text encoded at once; the working arrays take many times as much.
+ENCODED_BYTES = 1 << 20
 NO_KEY = -(1 << 63)
 
 
@@ -142,20 +145,24 @@ class TextEncoder:
         begins = _word_starts(data, offsets, self.closing)
         ends = np.append(begins[1:], len(data))[:len(begins)]
         word, distinct = pd.factorize(hash_ranges(data, begins, ends, _EVERY_BYTE))
+        order = np.argsort(distinct)  # ascending fingerprints are found much faster
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        word, distinct = rank[word], distinct[order]
         first = np.empty(len(distinct), np.int64)
         first[word[::-1]] = np.arange(len(word))[::-1]
-        new = first[~np.isin(distinct, self.known, assume_unique=True)]
-        ids, starts, counts = self._encode_words([data[begins[i]:ends[i]].tobytes() for i in new])
-        order = np.argsort(distinct[word[new]])
-        fresh = distinct[word[new]][order]
-        place = np.searchsorted(self.known, fresh)
-        known = np.insert(self.known, place, fresh)
-        starts = np.insert(self.starts, place, starts[order] + len(self.ids))
-        counts = np.insert(self.counts, place, counts[order])
+        place = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = place < len(self.known)
+        new[inside] = self.known[place[inside]] != distinct[inside]
+        ids, starts, counts = self._encode_words([data[begins[i]:ends[i]].tobytes() for i in first[new]])
+        known = np.insert(self.known, place[new], distinct[new])
+        starts = np.insert(self.starts, place[new], starts + len(self.ids))
+        counts = np.insert(self.counts, place[new], counts)
         ids = np.append(self.ids, ids)
         if len(self.known) < self.REMEMBERED:
             self.known, self.starts, self.counts, self.ids = known, starts, counts, ids
-        at = np.searchsorted(known, distinct)
+        at = place + np.cumsum(new) - new
         own = counts[at][word]
         after = np.cumsum(own)
         shift = starts[at][word] - (after - own)
@@ -211,7 +218,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, *, en
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core already
         encoder = _encoder(shared.value, width)
         end = end_id.to_bytes(width, "little")
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", ENCODED_BYTES):
             keys = part.column("key").to_pylist()
             ids = encoder.encode(part.column("text"))
             frames = [frame(struct.pack("<q", NO_KEY if k is None else k) + own + end) for k, own in zip(keys, ids)]
@@ -234,6 +241,7 @@ def index_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     """``(file, offset, length, key, n_tokens, start)``; ``start`` counts the ids of all records before it."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # this process may have written records before
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
                 data, at, before, rows = memoryview(content.as_buffer()), 0, 0, []
@@ -265,6 +273,7 @@ def read_token_records(spark: SparkSession, folder: str, width: int) -> DataFram
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # this process may have written records before
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
                 data, at, rows = memoryview(content.as_buffer()), 0, []

@@ -130,14 +130,14 @@ def _powers(n: int) -> np.ndarray:
     return _POWERS
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``SLICE_BYTES`` of text; a longer text stands alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``size`` bytes of text; a longer text stands alone."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         at = 0
         while at < batch.num_rows:
-            limit = (ends[at - 1] if at else 0) + SLICE_BYTES
+            limit = (ends[at - 1] if at else 0) + size
             upto = max(at + 1, int(np.searchsorted(ends, limit, "right")))
             yield batch.slice(at, upto - at)
             at = upto
