@@ -10,7 +10,7 @@ check.
 Field rules (RFC 4180 quoting): one trailing ``\\r`` is dropped from every
 line and a leading U+FEFF from the header; fields split at commas outside
 double quotes; a quoted field loses its quotes and ``""`` inside becomes
-``"``; an empty field is NULL; other text, spaces included, is kept as is.
+``"``; an empty field, quoted or not, is NULL; other text, spaces included, is kept as is.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from rowgate.operators.joins import broadcast_if_small
 
 CUSTOMER_CSV_COLUMNS: tuple[str, ...] = ("customer_id", "email", "age", "segment")
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+_PARSER_OPTIONS = {
+    "escape": '"', "maxCharsPerColumn": "-1", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 # Whole-number text in 32-bit range: optional sign and digits, nothing else.
 _INT_TEXT = "\\A[+-]?[0-9]+\\z"
 
@@ -36,20 +37,17 @@ def _strip_cr(col: Column) -> Column:
     return F.regexp_replace(col, "\\r\\z", "")
 
 
-def _unquote(f: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(f, '\\A"(.*)"\\z', 1), '""', '"')
-    value = F.when(f.rlike('\\A".*"\\z'), inner).otherwise(f)
-    return F.when(f == F.lit(""), F.lit(None).cast("string")).otherwise(value)
+def parse_fields(text: Column, width: int) -> Column:
+    """The first ``width`` fields of one CSV line as ``f1, f2, ...``; empty ones, quoted or not, are NULL.
 
-
-def split_fields(text: Column) -> Column:
-    """Raw fields of one CSV line (quotes still on), split at commas outside quotes."""
-    return F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
+    ``misfit`` holds the line if it has another number of fields.
+    """
+    fields = ", ".join(f"f{i} string" for i in range(1, width + 1))
+    return F.from_csv(text, f"{fields}, misfit string", _PARSER_OPTIONS)
 
 
-def parse_fields(text: Column) -> Column:
-    """Field values of one CSV line: unquoted, with empty fields as NULL."""
-    return F.transform(split_fields(text), _unquote)
+def _as_array(fields: Column, width: int) -> Column:
+    return F.array(*[F.when(fields[f"f{i}"] != "", fields[f"f{i}"]) for i in range(1, width + 1)])
 
 
 def header_layouts(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS) -> DataFrame:
@@ -60,7 +58,7 @@ def header_layouts(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUM
     header = lines.where(F.col("line_no") == 1).select(
         "file_path",
         F.transform(
-            parse_fields(F.regexp_replace(_strip_cr(F.col("line")), "\\A\\x{FEFF}", "")),
+            _as_array(parse_fields(F.regexp_replace(_strip_cr(F.col("line")), "\\A\\x{FEFF}", ""), len(columns)), len(columns)),
             lambda n: F.lower(n),
         ).alias("names"),
     )
@@ -71,16 +69,18 @@ def header_layouts(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUM
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS) -> DataFrame:
-    """One row per non-empty data line with ``file_path, line_no, raw_line, n_fields`` and each column as text.
+    """One row per non-empty data line with ``file_path, line_no, raw_line, fits`` and each column as text.
 
-    Columns are placed by the file's header; missing trailing fields are NULL
+    ``fits`` tells whether the line has one field per column.  Columns are
+    placed by the file's header; missing trailing fields are NULL
     and extra fields are ignored.
     """
     layouts = broadcast_if_small(header_layouts(lines, columns))
     data = lines.where(F.col("line_no") > 1).select(
         "file_path", "line_no", _strip_cr(F.col("line")).alias("raw_line")
     ).where(F.col("raw_line") != "")
-    parsed = data.withColumn("_fields", parse_fields(F.col("raw_line")))
+    parsed = data.withColumn("_parsed", parse_fields(F.col("raw_line"), len(columns))).withColumn(
+        "_fields", _as_array(F.col("_parsed"), len(columns)))
     joined = parsed.join(layouts, "file_path", "left")
     values = [
         F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}")))
@@ -89,7 +89,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS)
         for c in columns
     ]
     return joined.select(
-        "file_path", "line_no", "raw_line", F.size("_fields").alias("n_fields"), *values
+        "file_path", "line_no", "raw_line", F.col("_parsed.misfit").isNull().alias("fits"), *values
     )
 
 
@@ -111,7 +111,7 @@ def classify_lines(
     Good lines get typed values; bad lines keep NULL values and ``raw_line``.
     """
     p = parse_lines(lines, columns)
-    reason = F.when(F.col("n_fields") != len(columns), F.lit("field_count"))
+    reason = F.when(~F.col("fits"), F.lit("field_count"))
     for c in int_columns:
         ok = F.col(c).isNull() | (F.col(c).rlike(_INT_TEXT) & F.col(c).try_cast("int").isNotNull())
         reason = reason.when(~ok, F.lit(f"{c}_type"))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from rowgate.plans import csv_landing as L
-from rowgate.sources.csv_text import read_csv_files, write_csv_files
+from rowgate.sources.csv_text import classify_lines, read_csv_files, scan_csv_lines, write_csv_files
 from rowgate.workspace import scratch_path
 
 COLS = ("customer_id", "email", "age", "segment")
@@ -85,8 +85,6 @@ def test_header_order_bom_cr_and_quotes(spark):
         ("f1.csv", 6, "online, 41,c@x.org"),
     ]
     lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
-    from rowgate.sources.csv_text import classify_lines, scan_csv_lines
-
     got = sorted(map(tuple, scan_csv_lines(lines).collect()))
     assert got == [
         ("f1.csv", 2, "C1", 'a,"b"@x.org', "41", "retail"),
@@ -98,6 +96,33 @@ def test_header_order_bom_cr_and_quotes(spark):
     assert status == {2: ("good", None), 4: ("good", None), 5: ("bad", "age_type"), 6: ("bad", "field_count")}
 
 
+def test_odd_quotes_and_line_breaks_within_a_line(spark):
+    # Made-up broken and unusual lines.
+    rows = [
+        ("f.csv", 1, "customer_id,email,age,segment"),
+        ("f.csv", 2, 'C2,"open,30,retail'),
+        ("f.csv", 3, 'C3,"a\u2028b",30,retail'),
+        ("f.csv", 4, 'C4,"a\rb",30,retail'),
+        ("f.csv", 5, 'C5,"",30,retail'),
+        ("f.csv", 6, 'C6,"' + '""' * 50_000 + '",30,retail'),
+        ("f.csv", 7, "C7,a,30,retail,more"),
+        ("f.csv", 8, " "),
+        ("f.csv", 9, "#9,a, ,retail"),
+    ]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    got = {r.line_no: tuple(r)[2:] for r in scan_csv_lines(lines).collect()}
+    assert got[2][0] == "C2" and got[2][2:] == (None, None)
+    assert got[3] == ("C3", "a\u2028b", "30", "retail")
+    assert got[4] == ("C4", "a\rb", "30", "retail")
+    assert got[5] == ("C5", None, "30", "retail")
+    assert got[6] == ("C6", '"' * 50_000, "30", "retail")
+    assert got[7] == ("C7", "a", "30", "retail")
+    assert got[8] == (" ", None, None, None)
+    assert got[9] == ("#9", "a", " ", "retail")
+    reasons = {r.line_no: r.reason for r in classify_lines(lines).collect()}
+    assert reasons == {2: "field_count", 3: None, 4: None, 5: None, 6: None, 7: "field_count", 8: "field_count", 9: "age_type"}
+
+
 def test_csv_files_round_trip_keeps_spaces(spark):
     df = spark.createDataFrame([(" C1 ", "a@x.org", "41", " retail")], "customer_id string, email string, age string, segment string")
     path = scratch_path(spark, "csv")
