@@ -131,7 +131,7 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_by_group(df: DataFrame, group_col: str, value_col: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_by_group(df: DataFrame, group_col: str, value_col: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values per group.
 
     Each task keeps one fixed-size sketch per group, so memory and shuffle do
