@@ -73,9 +73,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus."""
     docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
+    words = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return sentence_spans.drop_repeated_passages(docs).select(
-        "doc_id", "text", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
-        F.array_sort("removed").alias("removed"))
+        "doc_id", "text", F.coalesce(words, F.lit(0)).alias("n_removed"), "removed")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

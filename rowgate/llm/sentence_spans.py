@@ -1,21 +1,21 @@
-"""Remove passages that occur earlier in the corpus, by runs of sentences.
-
-Every run of consecutive sentences is hashed by its words, without case, and
-equal runs are joined over the whole corpus.  The first run, by key and place,
-stays; sentences that any later one covers are removed.  A run counts with
-three sentences and ten words, and shorter runs with more words, so that a
-passage of two long sentences is found and a few common short ones are not.
-
-Sentences are cut into clauses, so that a passage pasted into the middle of a
-sentence is found too: one ends after ``. ! ? , ; :`` (and a closing quote or
-bracket) before a blank, and at a line break.  Missing and empty texts have none.
-Repeated rows of one key count as the same text and don't remove each other.
+"""Remove passages that occur earlier in the corpus, to the word.
+
+A passage is a stretch of at least 25 words, compared without case.  Wherever
+sentences begin or end, every one that occurs earlier, by key and place, is
+removed, and its first copy stays.
+
+To spare most text the comparison of every passage, marks are counted first: of
+any six neighbouring runs of 20 words, the one with the lowest fingerprint.  Two
+copies of 25 words hold six such runs each and so have a mark in common.  Only
+passages around a mark that occurs again are compared, each by its whole length.
+
+Missing and empty texts have no words.  Repeated rows of one key count as the
+same text and don't remove each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,109 +25,114 @@ from pyspark.sql import types as T
 
 from rowgate.llm.columns import free_name
 from rowgate.llm.sieve import build_sieve, may_hold
-from rowgate.llm.words import NON_BLANK, find_words, mix, slices
+from rowgate.llm.words import NON_BLANK, Words, find_words, slices
 from rowgate.workspace import cut_lineage
 
-#: Sentences of a run with the fewest words it must have.
-RUNS = ((3, 10), (2, 25), (1, 50))
-
-
-@dataclass
-class Sentences:
-    """Sentences of some texts: fingerprints, rows, word counts and byte positions within their text."""
-
-    hashes: np.ndarray
-    rows: np.ndarray
-    words: np.ndarray
-    starts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
-        found = find_words(texts, NON_BLANK)
-        n = len(found.hashes)
-        if not n:
-            return cls(np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3)))
-        stop, closing = np.isin(np.arange(256), list(b".!?,;:")), np.isin(np.arange(256), list(b"\"')]"))
-        last = found.data[found.ends - 1]
-        ends = stop[last] | closing[last] & stop[found.data[found.ends - 2]] & (found.ends - found.starts > 1)
-        breaks = np.flatnonzero(found.data == 10)
-        ends[:-1] |= np.searchsorted(breaks, found.ends[:-1]) < np.searchsorted(breaks, found.starts[1:])
-        ends[:-1] |= found.rows[1:] != found.rows[:-1]
-        first = np.append(0, np.flatnonzero(ends[:-1]) + 1)
-        words = np.diff(np.append(first, n))
-        place = (np.arange(n) - np.repeat(first, words)).astype(np.uint64)
-        hashes = mix(np.add.reduceat(mix(found.hashes + mix(place + np.uint64(1))), first))
-        rows = found.rows[first]
-        return cls(hashes, rows, words, found.starts[first] - found.offsets[rows])
-
-    def number(self) -> np.ndarray:
-        """Each sentence's place in its text."""
-        return np.arange(len(self.rows)) - np.searchsorted(self.rows, self.rows)
-
-    def runs(self, kinds: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Fingerprint, first sentence and length of every run that counts."""
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32))]
-        total = np.append(0, np.cumsum(self.words))
-        for size, least in kinds:
-            n = len(self.rows) - size + 1
-            if n <= 0:
-                continue
-            first = np.flatnonzero((self.rows[:n] == self.rows[size - 1:]) & (total[size:] - total[:n] >= least))
-            h = np.full(len(first), size, np.uint64)
-            for j in range(size):
-                h = mix(h + self.hashes[first + j])
-            found.append((h.view(np.int64), first, np.full(len(first), size, np.int32)))
-        return tuple(np.concatenate(part) for part in zip(*found))
-
-
-def repeated_sentences(docs: DataFrame, *, runs: Sequence[tuple[int, int]] = RUNS, key: str = "doc_id",
-                       text: str = "text") -> DataFrame:
-    """``(key, removed)``: for each document with later copies of a run, its covered sentences by number."""
+#: Words that a passage has at least.
+LEAST_WORDS = 25
+#: Words by which a mark is shorter than a passage.
+BESIDE = 5
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+
+def marks(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint and first word of the lowest of any ``BESIDE + 1`` neighbouring runs of ``size`` words."""
+    runs, first = found.windows(size)
+    if len(runs) <= BESIDE:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    rows = found.rows[first]
+    group = np.flatnonzero(rows[:-BESIDE] == rows[BESIDE:])
+    lowest = np.lib.stride_tricks.sliding_window_view(runs, BESIDE + 1).argmin(axis=1)
+    chosen = np.unique(group + lowest[group])
+    return runs[chosen].view(np.int64), first[chosen]
+
+
+def passages(found: Words, least: int, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint and first word of every run of ``least`` words that holds one of the marks that begin at ``near``."""
+    runs, first = found.windows(least)
+    wanted = np.zeros(len(found.hashes), bool)
+    for before in range(BESIDE + 1):
+        wanted[np.maximum(near - before, 0)] = True
+    keep = wanted[first]
+    return runs[keep].view(np.int64), first[keep]
+
+
+def repeated_places(docs: DataFrame, *, least: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(key, places)``: for each document with later copies of passages, the first word of each run of ``least`` words."""
+    if least <= BESIDE:
+        raise ValueError(f"a passage needs more than {BESIDE} words")
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
+    size = least - BESIDE
+
+    def all_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([pa.array(marks(find_words(part.column("text"), NON_BLANK), size)[0])], ["mark"])
+
+    again = source.mapInArrow(all_marks, "mark long").groupBy("mark").count().where("count > 1")
+    again = cut_lineage(again.select("mark", F.shiftright("mark", 24).alias("upper")))
+    lower, upper = build_sieve(again, "mark"), build_sieve(again, "upper")
 
     def cut(sieve=None):
-        def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def near_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "text"):
-                sentences = Sentences.of(part.column("text"))
-                run, first, size = sentences.runs(runs)
+                found = find_words(part.column("text"), NON_BLANK)
+                mark, near = marks(found, size)
+                run, first = passages(found, least, near[may_hold(lower.value, mark) & may_hold(upper.value, mark >> 24)])
                 if sieve is not None:
                     keep = may_hold(sieve.value, run)
-                    run, first, size = run[keep], first[keep], size[keep]
+                    run, first = run[keep], first[keep]
+                rows = found.rows[first]
+                at = first - np.searchsorted(found.rows, rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(run), part.column("key").take(pa.array(sentences.rows[first])),
-                     pa.array(sentences.number()[first].astype(np.int32)), pa.array(size)], ["run", "key", "at", "size"])
-        return source.mapInArrow(spans, f"run long, key {kind}, at int, size int")
+                    [pa.array(run), part.column("key").take(pa.array(rows)), pa.array(at.astype(np.int32))], ["run", "key", "at"])
+        return source.mapInArrow(near_marks, f"run long, key {kind}, at int")
 
     place = F.struct("key", "at")
-    firsts = cut().groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    firsts = cut_lineage(firsts.where(~F.col("first").eqNullSafe(F.col("last"))).select("run", "first"))
+    firsts = cut().groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    firsts = cut_lineage(firsts.where("n > 1").select("run", "first"))
     later = cut(build_sieve(firsts, "run")).join(firsts, "run").where(~place.eqNullSafe(F.col("first")))
-    covered = later.select("key", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("sentence"))
-    return covered.groupBy("key").agg(F.collect_set("sentence").alias("removed"))
+    return later.groupBy("key").agg(F.collect_set("at").alias("places"))
+
+
+def _spans(places: list[int], least: int) -> list[dict]:
+    """The stretches that runs of ``least`` words from these places on cover."""
+    spans: list[dict] = []
+    for at in sorted(places):
+        if spans and at <= spans[-1]["end"]:
+            spans[-1]["end"] = at + least
+        else:
+            spans.append({"start": at, "end": at + least})
+    return spans
 
 
 def drop_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", column: str = "removed",
-                           runs: Sequence[tuple[int, int]] = RUNS) -> DataFrame:
-    """All documents without their repeated passages, and in ``column`` the numbers of the sentences removed."""
+                           least: int = LEAST_WORDS) -> DataFrame:
+    """All documents without their repeated passages, and in ``column`` the spans of words removed."""
     docs = docs.drop(column)
-    own = free_name(docs, "span_key")
-    removed = repeated_sentences(docs, runs=runs, key=key, text=text).select(F.col("key").alias(own), F.col("removed").alias(column))
-    joined = docs.join(removed, docs[key].eqNullSafe(removed[own]), "left").drop(own)
+    own, starts = free_name(docs, "span_key"), free_name(docs, "span_places")
+    found = repeated_places(docs, least=least, key=key, text=text).select(F.col("key").alias(own), F.col("places").alias(starts))
+    joined = docs.join(found, docs[key].eqNullSafe(found[own]), "left").drop(own)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            lists = part.column(column)
-            rows = np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False))
+            spans = [places and _spans(places, least) for places in part.column(starts).to_pylist()]
+            rows = [i for i, found in enumerate(spans) if found]
             texts = part.column(text).to_pylist()
-            sentences = Sentences.of(part.column(text).take(pa.array(rows)))
-            for i, row in enumerate(rows.tolist()):
+            words = find_words(part.column(text).take(pa.array(rows, pa.int64())), NON_BLANK)
+            for i, row in enumerate(rows):
                 raw = texts[row].encode()
-                starts = sentences.starts[np.searchsorted(sentences.rows, i):np.searchsorted(sentences.rows, i, "right")]
-                gone, bounds = set(lists[row].as_py()), [*starts.tolist(), len(raw)]
-                kept = [raw[a:b] for j, (a, b) in enumerate(zip(bounds, bounds[1:])) if j not in gone]
-                texts[row] = (raw[:bounds[0]] + b"".join(kept)).decode()
+                first, last = np.searchsorted(words.rows, [i, i + 1])
+                bounds = [*(words.starts[first:last] - words.offsets[i]).tolist(), len(raw)]
+                kept, at = [], 0
+                for span in spans[row]:
+                    kept.append(raw[at:bounds[span["start"]]])
+                    at = bounds[span["end"]]
+                texts[row] = b"".join([*kept, raw[at:]]).decode()
             place = part.schema.get_field_index(text)
-            yield part.set_column(place, text, pa.array(texts, part.schema.field(text).type))
+            part = part.set_column(place, text, pa.array(texts, part.schema.field(text).type))
+            yield part.drop_columns([starts]).append_column(column, pa.array(spans, SPANS))
 
-    return joined.mapInArrow(clean, T.StructType([T.StructField(f.name, f.dataType) for f in joined.schema]))
+    fields = [T.StructField(f.name, f.dataType) for f in docs.schema]
+    span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
+    return joined.mapInArrow(clean, T.StructType([*fields, T.StructField(column, T.ArrayType(span))]))
