@@ -50,15 +50,23 @@ def _as_array(fields: Column, width: int) -> Column:
     return F.array(*[F.when(fields[f"f{i}"] != "", fields[f"f{i}"]) for i in range(1, width + 1)])
 
 
-def header_layouts(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS) -> DataFrame:
+def header_width(lines: DataFrame) -> int:
+    """A number of fields that no header exceeds: one more than the most commas in one."""
+    commas = F.length("line") - F.length(F.replace("line", F.lit(",")))
+    return (lines.where(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0) + 1
+
+
+def header_layouts(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS, width: int | None = None) -> DataFrame:
     """Per file, the 1-based field position of each wanted column (0 when absent).
 
-    Header names are matched case-insensitively.
+    Header names are matched case-insensitively.  ``width`` is the number of
+    fields to read, by default that of the widest header.
     """
+    width = width or header_width(lines)
     header = lines.where(F.col("line_no") == 1).select(
         "file_path",
         F.transform(
-            _as_array(parse_fields(F.regexp_replace(_strip_cr(F.col("line")), "\\A\\x{FEFF}", ""), len(columns)), len(columns)),
+            _as_array(parse_fields(F.regexp_replace(_strip_cr(F.col("line")), "\\A\\x{FEFF}", ""), width), width),
             lambda n: F.lower(n),
         ).alias("names"),
     )
@@ -75,12 +83,14 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS)
     placed by the file's header; missing trailing fields are NULL
     and extra fields are ignored.
     """
-    layouts = broadcast_if_small(header_layouts(lines, columns))
+    width = max(header_width(lines), len(columns))
+    layouts = broadcast_if_small(header_layouts(lines, columns, width))
     data = lines.where(F.col("line_no") > 1).select(
         "file_path", "line_no", _strip_cr(F.col("line")).alias("raw_line")
     ).where(F.col("raw_line") != "")
-    parsed = data.withColumn("_parsed", parse_fields(F.col("raw_line"), len(columns))).withColumn(
-        "_fields", _as_array(F.col("_parsed"), len(columns)))
+    parsed = data.withColumn("_parsed", parse_fields(F.col("raw_line"), width)).withColumn(
+        "_fields", _as_array(F.col("_parsed"), width)).withColumn(
+        "_misfit", parse_fields(F.col("raw_line"), len(columns))["misfit"])
     joined = parsed.join(layouts, "file_path", "left")
     values = [
         F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}")))
@@ -89,7 +99,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS)
         for c in columns
     ]
     return joined.select(
-        "file_path", "line_no", "raw_line", F.col("_parsed.misfit").isNull().alias("fits"), *values
+        "file_path", "line_no", "raw_line", F.col("_misfit").isNull().alias("fits"), *values
     )
 
 

@@ -96,6 +96,19 @@ def test_header_order_bom_cr_and_quotes(spark):
     assert status == {2: ("good", None), 4: ("good", None), 5: ("bad", "age_type"), 6: ("bad", "field_count")}
 
 
+def test_further_columns_before_wanted_ones(spark):
+    # Made-up landed lines: one file has a column more than the other.
+    rows = [
+        ("a.csv", 1, "id,customer_id,email,age,segment"), ("a.csv", 2, '7,C1,"a,b@x.org",41,retail'),
+        ("b.csv", 1, "customer_id,email,age,segment"), ("b.csv", 2, "C2,c@x.org,30,online"),
+    ]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    assert sorted(map(tuple, scan_csv_lines(lines).collect())) == [
+        ("a.csv", 2, "C1", "a,b@x.org", "41", "retail"), ("b.csv", 2, "C2", "c@x.org", "30", "online")]
+    status = {r["file_path"]: (r["status"], r["reason"]) for r in classify_lines(lines).collect()}
+    assert status == {"a.csv": ("bad", "field_count"), "b.csv": ("good", None)}
+
+
 def test_odd_quotes_and_line_breaks_within_a_line(spark):
     # Made-up broken and unusual lines.
     rows = [
