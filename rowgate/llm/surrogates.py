@@ -7,8 +7,9 @@ mention, and different entities get different ones:
   permuted by a keyed Feistel network over all numbers of that length, so two
   numbers never share a surrogate.  Separators and the first digit stay.
 * Mail addresses get a new name in a reserved domain, one for each old domain.
-* Names after a title get new names of the same script and gender, word by
-  word, so that a person named in full and by surname stays one person.
+* Names after a title or with a common given name get new names of the same
+  script and gender, word by word, and so does every other mention of those
+  words in the document: a person named in full and by surname stays one person.
 
 The last two are drawn by hash; they are checked for collisions over the whole
 corpus and drawn anew with another salt until there are none.
@@ -18,11 +19,13 @@ Only Spark's own expressions are used.  A missing text stays missing.
 
 from __future__ import annotations
 
+import hashlib
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.llm.columns import free_name
 from rowgate.workspace import cut_lineage
 
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
@@ -30,14 +33,27 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
 NUMBER = (r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"  # cards
           r"|\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"  # phones
+          r"|(?<![\d.-])\d{3}[ .-]\d{3}[.-]\d{4}(?![\d-]|\.\d)|(?<![\d.-])0\d(?:[ .-]?\d{2}){4}(?![\d-]|\.\d)"  # national phones
+          r"|(?<![\d.-])0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}(?![\d-]|\.\d)"
           r"|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")  # social security
 #: Titles that tell a gender, with the script of the name.
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|г-жа"
-PERSON = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
+TITLE = rf"(?:{FEMALE}|{MALE}|Mx|Dr|Prof|Professor|Doctor|Sir|Rev|Judge|Docteur|Doktor|Sra|Sr|Dra|Доктор)"
+#: Given names that tell a person without a title.
+GIVEN = ("Anna|Maria|Laura|Julia|Sarah|Emily|Emma|Linda|Susan|Karen|Jennifer|Jessica|Elizabeth|Barbara|Patricia|Nancy|Helen|"
+         "Sophie|Camille|Claire|Isabelle|Nathalie|Katharina|Sabine|Ursula|Carmen|Lucía|John|James|Robert|Michael|William|"
+         "David|Richard|Joseph|Thomas|Charles|Daniel|Matthew|Anthony|Steven|Andrew|Paul|Peter|George|Kevin|Brian|Edward|"
+         "Pierre|Jean|François|Nicolas|Hans|Klaus|Wolfgang|Jürgen|Stefan|Carlos|José|Juan|Miguel|Javier")
+PART = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)*"
+WORD = rf"{PART}(?:-{PART})*"
+BETWEEN = r"(?:(?:(?:[A-ZА-Я]\.)+|van|von|der|den|de|del|la|le|du|di|da) )*"
+PERSON = (rf"(?<!\p{{L}})(?:(?:{TITLE}\.? )+{BETWEEN}{WORD}(?: {BETWEEN}{WORD}){{0,2}}"
+          rf"|(?:{GIVEN})(?: {BETWEEN}{WORD}){{1,2}})")
 ENTITY = f"{MAIL}|{ADDRESS}|{NUMBER}|{PERSON}"
 
 HEX = "0123456789abcdef"
 LATIN, CYRILLIC = "bdfghjklmnprstvzaeiou", "бдфгхжклмнпрствзаеиоу"
+INITIALS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
 
 
 def _digest(secret: str, *parts: Column) -> Column:
@@ -86,20 +102,33 @@ def _other_mail(found: Column, secret: str) -> Column:
                     letters(_digest(secret, F.split_part(low, F.lit("@"), F.lit(2))), 12), F.lit(".example"))
 
 
-def _other_person(found: Column, secret: str) -> Column:
+def _other_initials(word: Column, secret: str) -> Column:
+    turn = int(hashlib.sha256(secret.encode()).hexdigest(), 16) % 25 + 1
+    return F.translate(word, "".join(INITIALS), "".join(letters[turn:] + letters[:turn] for letters in INITIALS))
+
+
+def _renamed(found: Column, secret: str) -> Column:
+    """The words of a name as ``(word, other)``; titles and small words stay."""
     words = F.split(found, " ")
-    female = found.rlike(rf"^(?:{FEMALE})\.? ")
+    titles = F.size(F.filter(words, lambda word: word.rlike(rf"^{TITLE}\.?$")))
+    female = found.rlike(rf"^(?:{FEMALE})\.? ") | (~found.rlike(rf"^(?:{MALE})\.? ") & F.get(words, titles).rlike("[ae]$"))
 
     def renamed(word: Column, place: Column) -> Column:
         digest = _digest(secret, word)
         name = F.concat(*(F.translate(F.substring(digest, i, 1), HEX, "bdfghjklmnprstvz" if i % 2 else "aeioaeiouaeioaei")
                           for i in range(1, 13)))
-        first = (place == 1) & (F.size(words) > 2)
+        first = (place == titles) & (F.size(words) > titles + 1)
         name = F.when(first, F.concat(name, F.when(female, "na").otherwise("n"))).otherwise(name)
         name = F.when(word.rlike(r"\p{IsCyrillic}"), F.translate(name, LATIN, CYRILLIC)).otherwise(name)
-        return F.when(place == 0, word).otherwise(F.initcap(name))
+        other = (F.when((place < titles) | word.rlike(r"^\p{Ll}"), word)
+                 .when(word.endswith("."), _other_initials(word, secret)).otherwise(F.initcap(name)))
+        return F.struct(word.alias("word"), other.alias("other"))
 
-    return F.array_join(F.transform(words, renamed), " ")
+    return F.transform(words, renamed)
+
+
+def _other_person(found: Column, secret: str) -> Column:
+    return F.array_join(F.transform(_renamed(found, secret), lambda pair: pair["other"]), " ")
 
 
 def surrogate(found: Column, secret: str) -> Column:
@@ -125,10 +154,22 @@ def clear_secret(docs: DataFrame, secret: str, text: str = "text") -> str:
 def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text", column: str = "n_entities") -> DataFrame:
     """All documents with surrogates in ``text``, and the number of entities replaced in ``column``."""
     salted = clear_secret(docs, secret, text)
-    found = F.regexp_extract_all(F.col(text), F.lit(f"({ENTITY})"), F.lit(1))
-    docs = docs.drop(column).withColumn(column, found)
-    others = F.concat(F.transform(column, lambda x: surrogate(x, salted)), F.array(F.lit("")))
-    pieces = F.split(F.col(text), ENTITY, -1)
+    docs = docs.drop(column)
+    names, pattern = free_name(docs, "surrogate_names"), free_name(docs, "surrogate_pattern")
+
+    # A document's names, word by word, are looked for in the rest of it too.
+    people = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(f"({PERSON})"), F.lit(1)))
+    pairs = F.filter(F.flatten(F.transform(people, lambda x: _renamed(x, salted))),
+                     lambda pair: (pair["word"] != pair["other"]) & ~pair["word"].endswith("."))
+    docs = docs.withColumn(names, pairs)
+    mention = F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), F.array_join(F.array_distinct(F.col(names)["word"]), "|"), F.lit(r")(?!\p{L})"))
+    docs = docs.withColumn(pattern, F.when(F.size(names) > 0, mention).otherwise(F.lit(ENTITY)))
+
+    found = F.regexp_extract_all(F.col(text), F.concat(F.lit("("), F.col(pattern), F.lit(")")), F.lit(1))
+    docs = docs.withColumn(column, found)
+    known = lambda x: F.get(F.filter(names, lambda pair: pair["word"] == x), F.lit(0))["other"]
+    others = F.concat(F.transform(column, lambda x: F.coalesce(known(x), surrogate(x, salted))), F.array(F.lit("")))
+    pieces = F.split(F.col(text), F.col(pattern), -1)
     new = F.array_join(F.zip_with(pieces, others, lambda piece, other: F.concat(piece, other)), "")
     return docs.withColumn(text, F.when(F.size(column) > 0, new).otherwise(F.col(text))).withColumn(
-        column, F.coalesce(F.size(column), F.lit(0)))
+        column, F.coalesce(F.size(column), F.lit(0))).drop(names, pattern)
