@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.llm import (
-    decontaminate, jaccard_join, knn_join, licence_scan, mixture, quality, secret_scan, sentence_spans, surrogates,
-    token_records,
+    decontaminate, jaccard_join, knn_join, licence_scan, mixture, quality, repeated_strings, secret_scan, sentence_spans,
+    surrogates, token_records,
 )
 from rowgate.sources.tables import read_parquet_table
 from rowgate.workspace import scratch_path
@@ -94,3 +94,12 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates in place of personal data."""
     docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_SECRET", "local"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that start earlier in the corpus."""
+    docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeated_strings.drop_repeated_strings(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
