@@ -213,8 +213,15 @@ def drop_repeated_strings(docs: DataFrame, *, length: int = LENGTH, key: str = "
             yield pa.RecordBatch.from_arrays(
                 [pa.array(full.view(np.int64)), part.column("key").take(pa.array(rows)), pa.array(at)], ["rank", "key", "at"])
 
-    checked = source.join(firsts.where(F.size("partly") > 0).select(F.col("key").alias("own"), "partly"), F.col("key").eqNullSafe(F.col("own")))
-    single = checked.select("key", "text", "partly").mapInArrow(single_positions, f"rank long, key {kind}, at long")
+    partly = firsts.where(F.size("partly") > 0).select(F.col("key").alias("own"), "partly")
+    hashed = build_sieve(partly.select(F.xxhash64("own").alias("hash")), "hash")
+
+    def may_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # spares the texts without such runs the shuffle
+            yield batch.filter(pa.array(may_hold(hashed.value, batch.column("hash").to_numpy()))).drop_columns(["hash"])
+
+    checked = source.withColumn("hash", F.xxhash64("key")).mapInArrow(may_join, source.schema)
+    single = checked.join(partly, F.col("key").eqNullSafe(F.col("own"))).select("key", "text", "partly").mapInArrow(single_positions, f"rank long, key {kind}, at long")
     single = single.groupBy("rank").agg(F.min(F.struct("key", "at")).alias("first")).select("first.*")
     single = single.groupBy("key").agg(F.collect_list("at").alias("single"))
 
