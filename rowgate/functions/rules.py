@@ -106,6 +106,21 @@ class Rule:
         raise ValueError(f"unknown rule kind {self.kind!r}")
 
 
+@dataclass(frozen=True)
+class Condition:
+    """A check of a user's own: any boolean column or SQL expression over the row.
+
+    A row passes only where the condition is true, so an unknown one fails.
+    """
+
+    failure: str
+    condition: Column | str
+
+    def passes(self, schema: T.StructType) -> Column:
+        condition = F.expr(self.condition) if isinstance(self.condition, str) else self.condition
+        return F.coalesce(condition, F.lit(False))
+
+
 # The four audited customer rules, in the order their failures are reported.
 CUSTOMER_RULES: tuple[Rule, ...] = (
     Rule("customer_id_null", "customer_id", "present"),

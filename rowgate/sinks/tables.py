@@ -5,6 +5,7 @@ Every sink is one Spark write; nothing passes through the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,36 @@ def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] | None
     w.saveAsTable(name)
 
 
+def _location(spark: SparkSession, name: str) -> str:
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return found["data_type"].rstrip("/")
+
+
+def replace_table(df: DataFrame, name: str) -> None:
+    """Replace the rows of an unpartitioned Parquet table so that readers always find one whole version.
+
+    The rows go to a new folder beside the table's current one, and only when
+    all of them are stored does the catalog switch the name to it, in one step.
+    A write that fails raises, and the name still stands for the old version.
+    ``df`` may read the table that it replaces.  A missing table is created.
+
+    Old versions and what failed writes leave stay in their folders, since
+    somebody may still be reading them.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        df.write.saveAsTable(name)
+        return
+    table = spark.read.table(name)
+    if [(f.name, f.dataType) for f in table.schema] != [(f.name, f.dataType) for f in df.schema]:
+        raise ValueError(f"{name} has the columns {table.schema.simpleString()}, the new rows {df.schema.simpleString()}")
+    folder, _, current = _location(spark, name).rpartition("/")
+    version = f"{folder}/{current.partition('--')[0]}--{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(name)
+
+
 def append_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> None:
     """Add rows to a table, creating it on first use.  No deduplication."""
     w = df.write.mode("append")
