@@ -22,42 +22,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import normalize_category, uppercase
-from rowgate.functions.rules import CUSTOMER_RULES, Rule, flag_terms, lenient_keep, pass_flag
+from rowgate.functions.rules import CUSTOMER_RULES, Condition, Rule, flag_terms, lenient_keep, pass_flag
 
 
-def rule_checks(df: DataFrame, rules: Sequence[Rule] = CUSTOMER_RULES) -> list[tuple[Rule, Column]]:
+def rule_checks(df: DataFrame, rules: Sequence[Rule | Condition] = CUSTOMER_RULES) -> list[tuple[Rule | Condition, Column]]:
     """Pair each rule with its never-NULL pass condition for ``df``."""
     return [(r, r.passes(df.schema)) for r in rules]
 
 
-def all_pass(checks: Sequence[tuple[Rule, Column]]) -> Column:
+def all_pass(checks: Sequence[tuple[Rule | Condition, Column]]) -> Column:
     """True when every rule passes."""
     if not checks:
         return F.lit(True)
     return reduce(lambda a, b: a & b, (ok for _, ok in checks))
 
 
-def failure_list(checks: Sequence[tuple[Rule, Column]]) -> Column:
+def failure_list(checks: Sequence[tuple[Rule | Condition, Column]]) -> Column:
     """Array of failed rule names in rule order; empty (never NULL) when clean."""
     if not checks:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*[F.when(~ok, F.lit(r.failure)) for r, ok in checks]))
 
 
-def failure_string(checks: Sequence[tuple[Rule, Column]]) -> Column:
+def failure_string(checks: Sequence[tuple[Rule | Condition, Column]]) -> Column:
     """Failed rule names joined by ',' without spaces; '' when clean."""
     if not checks:
         return F.lit("")
     return F.concat_ws(",", *[F.when(~ok, F.lit(r.failure)) for r, ok in checks])
 
 
-def with_failures(df: DataFrame, rules: Sequence[Rule] = CUSTOMER_RULES, name: str = "failures") -> DataFrame:
+def with_failures(df: DataFrame, rules: Sequence[Rule | Condition] = CUSTOMER_RULES, name: str = "failures") -> DataFrame:
     return df.withColumn(name, failure_list(rule_checks(df, rules)))
 
 
 def split_valid_invalid(
     df: DataFrame,
-    rules: Sequence[Rule] = CUSTOMER_RULES,
+    rules: Sequence[Rule | Condition] = CUSTOMER_RULES,
     category_col: str | None = "segment",
 ) -> tuple[DataFrame, DataFrame]:
     """Audited split: (good rows, rejected rows with ``dq_failures``).
@@ -77,7 +77,7 @@ def split_valid_invalid(
 
 def audited_outcome(
     df: DataFrame,
-    rules: Sequence[Rule] = CUSTOMER_RULES,
+    rules: Sequence[Rule | Condition] = CUSTOMER_RULES,
     category_col: str = "segment",
     quarantined_at: Column | None = None,
 ) -> DataFrame:
@@ -155,7 +155,7 @@ def lenient_clean(df: DataFrame, processed_by: str = "legacy_pipeline", layer: s
     return lineage_columns(kept, processed_by, layer)
 
 
-def profile_outcomes(df: DataFrame, rules: Sequence[Rule] = CUSTOMER_RULES) -> DataFrame:
+def profile_outcomes(df: DataFrame, rules: Sequence[Rule | Condition] = CUSTOMER_RULES) -> DataFrame:
     """Per row: audited, flag and lenient outcomes side by side."""
     ok = all_pass(rule_checks(df, rules))
     flag = pass_flag()
@@ -168,7 +168,7 @@ def profile_outcomes(df: DataFrame, rules: Sequence[Rule] = CUSTOMER_RULES) -> D
     )
 
 
-def profile_disagreement(df: DataFrame, rules: Sequence[Rule] = CUSTOMER_RULES) -> DataFrame:
+def profile_disagreement(df: DataFrame, rules: Sequence[Rule | Condition] = CUSTOMER_RULES) -> DataFrame:
     """Rows where the three profiles do not agree."""
     o = profile_outcomes(df, rules)
     agree = (

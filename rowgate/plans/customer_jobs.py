@@ -14,6 +14,7 @@ the per-load variants below avoid even that by replacing partitions.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import normalize_category, uppercase
+from rowgate.functions.rules import CUSTOMER_RULES, Condition, Rule
 from rowgate.operators import records as R
 from rowgate.operators import validate as V
 from rowgate.operators.joins import broadcast_if_small
@@ -32,7 +34,7 @@ from rowgate.plans.customer_rules import (
     NORMALIZED_SEGMENT_SQL_EXPR,
     bronze,
 )
-from rowgate.sinks.tables import append_table, backup_table, overwrite_table, replace_partitions
+from rowgate.sinks.tables import append_table, backup_table, overwrite_table, replace_partitions, replace_table
 from rowgate.sources.tables import Namespace, read_parquet_table, read_table
 from rowgate.workspace import cut_lineage, run_namespace
 
@@ -70,6 +72,7 @@ def run_audited_job(
     ns: Namespace,
     quarantined_at: datetime | None = None,
     run_id: int | None = None,
+    rules: Sequence[Rule | Condition] = CUSTOMER_RULES,
 ) -> JobResult:
     """Overwrite silver with clean rows, then append stamped rejects with reasons.
 
@@ -78,7 +81,7 @@ def run_audited_job(
     """
     ns.create(spark)
     run_id = run_id if run_id is not None else _new_run_id()
-    good, bad = V.split_valid_invalid(raw)
+    good, bad = V.split_valid_invalid(raw, rules)
     overwrite_table(good, ns.table(SILVER))
     stamped = bad.withColumns({"quarantined_at": _stamp(quarantined_at), "run_id": F.lit(run_id).cast("bigint")})
     append_table(stamped, ns.table(QUARANTINE))
@@ -112,14 +115,15 @@ def audited_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_flag_job(
-    spark: SparkSession, raw: DataFrame, ns: Namespace, quarantined_at: datetime | None = None
+    spark: SparkSession, raw: DataFrame, ns: Namespace, quarantined_at: datetime | None = None, on_unknown: str = "drop"
 ) -> JobResult:
     """Overwrite silver with flag-true rows (segment upper-cased), then append flag-false rows.
 
-    Rows whose flag is NULL are written nowhere, as in the original job.
+    Rows whose flag is NULL are written nowhere, as in the original job, unless
+    ``on_unknown`` is ``"quarantine"``.
     """
     ns.create(spark)
-    silver, rejected = V.route_by_flag(V.add_pass_flag(raw), on_unknown="drop")
+    silver, rejected = V.route_by_flag(V.add_pass_flag(raw), on_unknown=on_unknown)
     overwrite_table(silver.withColumn("segment", uppercase(F.col("segment"))), ns.table(SILVER))
     append_table(rejected.withColumn("quarantined_at", _stamp(quarantined_at)), ns.table(QUARANTINE))
     return JobResult(ns.table(SILVER), ns.table(QUARANTINE))
@@ -409,13 +413,11 @@ def merge_latest(current: DataFrame, candidates: DataFrame) -> DataFrame:
 def run_silver_upsert(spark: SparkSession, raw: DataFrame, ns: Namespace) -> str:
     """Update or insert clean bronze rows into the keyed silver table.
 
-    The merged result is checkpointed before it replaces the table, because a
-    table cannot be overwritten from a plan that still reads it.  Rerunning
-    with the same input leaves the table unchanged.
+    Readers see the old table until the merged one is complete.  Rerunning with
+    the same input leaves the rows unchanged.
     """
     name = ns.table(SILVER)
-    merged = cut_lineage(merge_latest(spark.read.table(name), upsert_candidates(raw)))
-    overwrite_table(merged, name)
+    replace_table(merge_latest(spark.read.table(name), upsert_candidates(raw)), name)
     return name
 
 
@@ -492,20 +494,19 @@ def run_quarantine_reprocess(spark: SparkSession, ns: Namespace) -> DataFrame:
     """Release quarantined records that pass today's rules.
 
     Released rows are appended to silver, then the quarantine table is
-    rewritten without them (from a checkpoint, since it reads the table it
-    replaces).  A rerun finds nothing new to release.  Returns the status of
-    every record considered, checkpointed so it reflects this run.
+    replaced by one without them.  A run that stopped in between can be repeated:
+    records that silver already holds aren't appended again.  Returns the status
+    of every record considered, checkpointed so it reflects this run.
     """
     qname, sname = ns.table(QUARANTINE), ns.table(SILVER)
     status = cut_lineage(reprocess_status(R.first_quarantine_per_record(spark.read.table(qname))))
     released = status.where(F.col("status") == "release")
-    append_table(
-        released.select(*[F.col("segment_now").alias(c) if c == "segment" else F.col(c) for c in BRONZE_COLUMNS]),
-        sname,
-    )
-    ids = released.select("record_id")
-    kept = cut_lineage(spark.read.table(qname).join(ids, "record_id", "left_anti"))
-    overwrite_table(kept, qname)
+    new = released.select(*[F.col("segment_now").alias(c) if c == "segment" else F.col(c) for c in BRONZE_COLUMNS])
+    if spark.catalog.tableExists(sname):
+        new = cut_lineage(new.join(spark.read.table(sname).select("record_id"), "record_id", "left_anti").select(*BRONZE_COLUMNS))
+    append_table(new, sname)
+    replace_table(spark.read.table(qname).join(released.select("record_id"), "record_id", "left_anti").select(
+        *spark.read.table(qname).columns), qname)
     return status
 
 
