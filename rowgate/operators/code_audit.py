@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import ast
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -53,6 +55,7 @@ METHOD_CALL = "method"   # name: attribute called, e.g. df.collect()
 FUNCTION_CALL = "function"  # name: bare name called, e.g. display(df)
 KEYWORD = "keyword"      # name: keyword; value/value_type: literal value and its type
 STRING = "string"        # value: text constant (docstrings and f-string pieces included)
+ARGUMENT = "argument"    # name: method called; value: a text constant among its positional arguments, name_ord: its place
 
 
 def scan_sources(files: DataFrame, roots: Sequence[str] = DEFAULT_ROOTS) -> DataFrame:
@@ -65,14 +68,27 @@ def scan_sources(files: DataFrame, roots: Sequence[str] = DEFAULT_ROOTS) -> Data
     UTF-8.  Only ``path`` and ``content`` are read from the listing.
     """
     root = F.substring_index(F.col("path"), "/", 1)
-    raw = F.col("content").cast("string")
-    text = F.when(F.is_valid_utf8(raw), F.regexp_replace(raw, "\\r\\n?", F.lit("\n")))
     return files.where(F.col("path").endswith(".py") & root.isin(list(roots))).select(
-        "path", root.alias("root"), text.alias("text")
+        "path", root.alias("root"), source_text(F.col("content")).alias("text")
     )
 
 
-def _file_facts(path: str, text: str | None) -> Iterator[tuple]:
+def source_text(content: Column) -> Column:
+    """Bytes as UTF-8 text with LF line ends, or NULL where they are none."""
+    raw = content.cast("string")
+    return F.when(F.is_valid_utf8(raw), F.regexp_replace(raw, "\\r\\n?", F.lit("\n")))
+
+
+def _text_arguments(call: ast.Call) -> Iterator[tuple[int, str]]:
+    """Place and value of the text constants among a call's positional arguments, as far as UTF-8 can store them."""
+    for place, arg in enumerate(call.args, start=1):
+        if isinstance(arg, ast.Starred):
+            return
+        if isinstance(arg, ast.Constant) and isinstance(arg.value, str) and _storable(arg.value) == arg.value:
+            yield place, arg.value
+
+
+def _file_facts(path: str, text: str | None, arguments: bool = False) -> Iterator[tuple]:
     if text is None:
         return
     if text.startswith("\ufeff"):
@@ -101,6 +117,9 @@ def _file_facts(path: str, text: str | None) -> Iterator[tuple]:
                 n = seen.get((kind, name), 0) + 1
                 seen[(kind, name)] = n
                 yield (path, order, 0, kind, name, None, None, node.lineno, n)
+            if arguments and kind == METHOD_CALL:
+                for place, value in _text_arguments(node):
+                    yield (path, order, 0, ARGUMENT, name, value, "str", node.lineno, place)
             for i, kw in enumerate(node.keywords, start=1):
                 if kw.arg is None:
                     continue
@@ -127,11 +146,11 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def _facts_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _facts_of_batches(batches: Iterator[pa.RecordBatch], arguments: bool = False) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     for batch in batches:
         for path, text in zip(batch.column("path").to_pylist(), batch.column("text").to_pylist()):
-            rows.extend(_file_facts(path, text))
+            rows.extend(_file_facts(path, text, arguments))
             if len(rows) >= _FLUSH_ROWS:
                 yield _to_batch(rows)
                 rows = []
@@ -139,9 +158,11 @@ def _facts_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield _to_batch(rows)
 
 
-def code_facts(scanned: DataFrame) -> DataFrame:
+def code_facts(scanned: DataFrame, arguments: bool = False) -> DataFrame:
     """Fact rows of every scanned file, in syntax-tree visit order (``ord``, ``seq``).
 
+    ``arguments`` adds facts about the positional arguments of method calls.
+
     Each file is parsed by exactly one task; a file that is not valid UTF-8,
     starts with a byte-order mark or does not parse yields only its status.
     Input batches reach the Python worker capped by
@@ -156,7 +177,7 @@ def code_facts(scanned: DataFrame) -> DataFrame:
     slots = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < slots:
         files = files.repartition(slots, "path")
-    return files.mapInArrow(_facts_of_batches, FACT_SCHEMA)
+    return files.mapInArrow(partial(_facts_of_batches, arguments=arguments), FACT_SCHEMA)
 
 
 RULE_S001 = "pyspark:S001"
@@ -190,13 +211,58 @@ def rule_hits(facts: DataFrame) -> DataFrame:
     return facts.withColumn("rule_id", rule_id()).where(F.col("rule_id").isNotNull())
 
 
+@dataclass(frozen=True)
+class OwnCheck:
+    """An organisation's own check: a condition on the facts of a file's calls, call keywords and text constants."""
+
+    rule_id: str
+    severity: str
+    condition: Column | str
+
+
+def own_hits(facts: DataFrame, checks: Sequence[OwnCheck]) -> DataFrame:
+    """Facts that match own checks, with ``rule_id`` and ``severity``; a fact that matches several gives a row for each."""
+    matches = [
+        F.when(F.expr(c.condition) if isinstance(c.condition, str) else c.condition,
+               F.struct(F.lit(c.rule_id).alias("rule_id"), F.lit(c.severity).alias("severity"))) for c in checks]
+    if not matches:
+        return facts.limit(0).withColumns({"rule_id": F.lit(""), "severity": F.lit("")})
+    code = facts.where(F.col("kind").isin(METHOD_CALL, FUNCTION_CALL, KEYWORD, STRING))
+    return code.withColumn("_match", F.explode(F.array_compact(F.array(*matches)))).select(*facts.columns, "_match.*")
+
+
+def issue_type(severity: Column) -> Column:
+    return F.when(severity == "MAJOR", "CODE_SMELL").otherwise("BUG")
+
+
+#: Methods that read a table by name, and those that write one.
+TABLE_READERS, TABLE_WRITERS = ("table",), ("saveAsTable", "insertInto")
+
+
+def table_lineage(facts: DataFrame) -> DataFrame:
+    """``(source_table, target_table, files)``: how many files read the one and write the other.
+
+    ``facts`` must hold those about arguments.  A table counts where its name is
+    the first argument as a text constant; A-Z in names become a-z.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    named = facts.where((F.col("kind") == ARGUMENT) & (F.col("name_ord") == 1))
+
+    def tables(methods: Sequence[str], column: str) -> DataFrame:
+        name = F.translate("value", upper, upper.lower()).alias(column)
+        return named.where(F.col("name").isin(list(methods))).select("path", name).distinct()
+
+    both = tables(TABLE_READERS, "source_table").join(tables(TABLE_WRITERS, "target_table"), "path")
+    return both.groupBy("source_table", "target_table").agg(F.count("*").alias("files"))
+
+
 def attach_rules(hits: DataFrame, rules: DataFrame, engine_id: str = "pyspark-checks") -> DataFrame:
     """Add severity, message, effort and type from the rule lookup table."""
     lookup = broadcast_if_small(rules.select("rule_id", "severity", "message", "effort_minutes"), 10_000)
     out = hits.join(lookup, "rule_id", "inner")
     return out.withColumns(
         {
-            "type": F.when(F.col("severity") == "MAJOR", "CODE_SMELL").otherwise("BUG"),
+            "type": issue_type(F.col("severity")),
             "engine_id": F.lit(engine_id),
         }
     )

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.operators import code_audit as A
-from rowgate.sinks.tables import overwrite_table
+from rowgate.sinks.tables import overwrite_table, replace_table
+from rowgate.sources.source_tree import read_source_tree
 from rowgate.sources.tables import Namespace, read_parquet_table
 from rowgate.workspace import cut_lineage, run_namespace, scratch_path
 
@@ -165,7 +166,7 @@ def run_incremental_audit(
     if spark.catalog.tableExists(table):
         redone = A.scan_sources(changed, roots).select("path")
         kept = spark.read.table(table).join(redone, "path", "left_anti")
-        overwrite_table(cut_lineage(kept.unionByName(fresh)), table)
+        replace_table(kept.unionByName(fresh).select(*FINDING_COLUMNS), table)
     else:
         overwrite_table(fresh, table)
     overwrite_table(files.agg(F.max("modified_at").alias("next_start")), state)
@@ -177,3 +178,45 @@ def audit_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_incremental_audit(
         spark, _listing(spark, data_dir), _rules(spark, data_dir), run_namespace("audit"), DEFAULT_AUDIT_START
     )
+
+
+OWN_CHECKS = (
+    A.OwnCheck("own:U001", "MAJOR", "kind = 'method' AND name = 'show'"),
+    A.OwnCheck("own:U002", "CRITICAL", "kind = 'string' AND contains(value, '/mnt/') AND NOT startswith(value, '/mnt/')"),
+)
+
+
+def run_custom_checks(
+    spark: SparkSession, files: DataFrame, rules: DataFrame, ns: Namespace, checks: Sequence[A.OwnCheck] = OWN_CHECKS
+) -> str:
+    """Write the findings of the shipped rules and of own checks to one table.
+
+    Each file is parsed once for both.  Own checks may not take the id of a
+    shipped rule.
+    """
+    taken = {A.RULE_S001, A.RULE_S002, A.RULE_S003, A.RULE_S004, A.RULE_S005} & {c.rule_id for c in checks}
+    if taken:
+        raise ValueError(f"these ids belong to shipped rules: {', '.join(sorted(taken))}")
+    name = ns.create(spark).table(AUDIT_FINDINGS)
+    facts = cut_lineage(A.code_facts(A.scan_sources(files)))
+    own = A.own_hits(facts, checks).withColumn("type", A.issue_type(F.col("severity")))
+    columns = ["path", "line", "rule_id", "severity", "type"]
+    overwrite_table(A.attach_rules(A.rule_hits(facts), rules).select(*columns).unionByName(own.select(*columns)), name)
+    return name
+
+
+def custom_code_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings of the five shipped rules and of two own checks, from the table that holds them."""
+    return spark.read.table(run_custom_checks(
+        spark, _listing(spark, data_dir), _rules(spark, data_dir), run_namespace("ownchecks")))
+
+
+def table_lineage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables feed which, by the job files that read the one and write the other."""
+    return A.table_lineage(A.code_facts(A.scan_sources(_listing(spark, data_dir)), arguments=True))
+
+
+def scan_source_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, length, text)`` of every Python file at any depth below ``folder``, hidden and empty ones included."""
+    files = read_source_tree(spark, folder).where(F.col("path").endswith(".py"))
+    return files.select("path", "length", A.source_text(F.col("content")).alias("text"))

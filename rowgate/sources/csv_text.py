@@ -22,13 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.operators.joins import broadcast_if_small
+from rowgate.workspace import cut_lineage
 
 CUSTOMER_CSV_COLUMNS: tuple[str, ...] = ("customer_id", "email", "age", "segment")
 
-_PARSER_OPTIONS = {
-    "escape": '"', "maxCharsPerColumn": "-1", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
 # Whole-number text in 32-bit range: optional sign and digits, nothing else.
 _INT_TEXT = "\\A[+-]?[0-9]+\\z"
 
@@ -37,70 +34,73 @@ def _strip_cr(col: Column) -> Column:
     return F.regexp_replace(col, "\\r\\z", "")
 
 
-def parse_fields(text: Column, width: int) -> Column:
-    """The first ``width`` fields of one CSV line as ``f1, f2, ...``; empty ones, quoted or not, are NULL.
+def split_fields(line: Column) -> Column:
+    """The fields of one CSV line as an array; empty ones, quoted or not, are NULL.
 
-    ``misfit`` holds the line if it has another number of fields.
+    Every other piece between quotes lies outside them; only there do commas
+    separate fields.  A line holds no line feed, so that can mark the places.
     """
-    fields = ", ".join(f"f{i} string" for i in range(1, width + 1))
-    return F.from_csv(text, f"{fields}, misfit string", _PARSER_OPTIONS)
+    pieces = F.transform(F.split(line, '"'), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece))
+    return F.transform(F.split(F.array_join(pieces, '"'), "\n"), _unquoted)
 
 
-def _as_array(fields: Column, width: int) -> Column:
-    return F.array(*[F.when(fields[f"f{i}"] != "", fields[f"f{i}"]) for i in range(1, width + 1)])
+def _unquoted(field: Column) -> Column:
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
-def header_width(lines: DataFrame) -> int:
-    """A number of fields that no header exceeds: one more than the most commas in one."""
-    commas = F.length("line") - F.length(F.replace("line", F.lit(",")))
-    return (lines.where(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0) + 1
+def header_layouts(headers: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS) -> DataFrame:
+    """Per ``(file_path, line)`` of a header, the 1-based field position of each wanted column (0 when absent).
 
-
-def header_layouts(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS, width: int | None = None) -> DataFrame:
-    """Per file, the 1-based field position of each wanted column (0 when absent).
-
-    Header names are matched case-insensitively.  ``width`` is the number of
-    fields to read, by default that of the widest header.
+    Header names are matched case-insensitively.
     """
-    width = width or header_width(lines)
-    header = lines.where(F.col("line_no") == 1).select(
-        "file_path",
-        F.transform(
-            _as_array(parse_fields(F.regexp_replace(_strip_cr(F.col("line")), "\\A\\x{FEFF}", ""), width), width),
-            lambda n: F.lower(n),
-        ).alias("names"),
-    )
-    return header.select(
+    text = F.regexp_replace(_strip_cr(F.col("line")), "\\A\\x{FEFF}", "")
+    names = headers.select("file_path", F.transform(split_fields(text), F.lower).alias("names"))
+    return names.select(
         "file_path",
         *[F.array_position(F.col("names"), F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns],
     )
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS) -> DataFrame:
-    """One row per non-empty data line with ``file_path, line_no, raw_line, fits`` and each column as text.
+def place_fields(data: DataFrame, headers: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS) -> DataFrame:
+    """The non-empty data lines with ``raw_line``, ``fits`` and each column as text.
 
     ``fits`` tells whether the line has one field per column.  Columns are
     placed by the file's header; missing trailing fields are NULL
     and extra fields are ignored.
     """
-    width = max(header_width(lines), len(columns))
-    layouts = broadcast_if_small(header_layouts(lines, columns, width))
-    data = lines.where(F.col("line_no") > 1).select(
-        "file_path", "line_no", _strip_cr(F.col("line")).alias("raw_line")
-    ).where(F.col("raw_line") != "")
-    parsed = data.withColumn("_parsed", parse_fields(F.col("raw_line"), width)).withColumn(
-        "_fields", _as_array(F.col("_parsed"), width)).withColumn(
-        "_misfit", parse_fields(F.col("raw_line"), len(columns))["misfit"])
-    joined = parsed.join(layouts, "file_path", "left")
-    values = [
-        F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}")))
-        .cast("string")
-        .alias(c)
-        for c in columns
-    ]
-    return joined.select(
-        "file_path", "line_no", "raw_line", F.col("_misfit").isNull().alias("fits"), *values
-    )
+    layouts = broadcast_if_small(header_layouts(headers, columns))
+    kept = [c for c in data.columns if c != "line"]
+    lines = data.withColumn("raw_line", _strip_cr(F.col("line"))).where(F.col("raw_line") != "")
+    placed = lines.withColumn("_fields", split_fields(F.col("raw_line"))).join(layouts, "file_path", "left")
+    values = [F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}"))).alias(c) for c in columns]
+    return placed.select(*kept, "raw_line", (F.size("_fields") == len(columns)).alias("fits"), *values)
+
+
+def parse_lines(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS) -> DataFrame:
+    """One row per non-empty data line with ``file_path, line_no, raw_line, fits`` and each column as text."""
+    data = lines.where(F.col("line_no") > 1).select("file_path", "line_no", "line")
+    return place_fields(data, lines.where(F.col("line_no") == 1), columns)
+
+
+def scan_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS) -> DataFrame:
+    """Real CSV files below ``folder`` as text columns; each file's columns are placed by its own header.
+
+    ``file_path`` is relative to the folder.  Large files are read in parts: the
+    line with the smallest id in a file's first part is its header.
+    """
+    read = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
+    root = folder.rstrip("/").rpartition("://")[2].removeprefix("file:") + "/"
+    # File paths come as URLs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = read.select(
+        F.substring(path, F.instr(path, F.lit(root)) + len(root), F.length(path)).alias("file_path"), F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_id"), F.col("_metadata.file_block_start").alias("_start"))
+    headers = lines.where("_start = 0").groupBy("file_path").agg(F.min(F.struct("_id", "line")).alias("_first"))
+    headers = cut_lineage(headers.select("file_path", "_first.*"))
+    data = lines.join(broadcast_if_small(headers.select("_id")), "_id", "left_anti").drop("_id", "_start")
+    return place_fields(data, headers, columns).select("file_path", *columns)
 
 
 def scan_csv_lines(lines: DataFrame, columns: Sequence[str] = CUSTOMER_CSV_COLUMNS) -> DataFrame:

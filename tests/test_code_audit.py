@@ -8,10 +8,11 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rowgate.operators import code_audit as A
 from rowgate.plans import code_audit as Q
-from rowgate.workspace import scratch_path
+from rowgate.workspace import run_namespace, scratch_path
 
 RULES = {"S001", "S002", "S003", "S004", "S005"}
 
@@ -121,3 +122,36 @@ def test_lone_surrogate_does_not_stop_the_audit(spark):
     files = {"src/odd.py": b'x = "\\ud800"\ndf.collect()\n', "src/next.py": b"display(df)\n"}
     facts = A.code_facts(A.scan_sources(_listing(spark, files))).collect()
     assert {(f["path"], f["name"]) for f in facts if f["name"]} >= {("src/odd.py", "collect"), ("src/next.py", "display")}
+
+
+def source_listing(spark, files):
+    return _listing(spark, {path: text.encode() for path, text in files.items()})
+
+
+def test_lineage_joins_reads_and_writes_within_a_file(spark):
+    files = source_listing(spark, {
+        "src/a.py": "x = spark.table('DB.Raw')\nx.write.saveAsTable('db.clean')\nx.write.saveAsTable('db.clean')\n",
+        "src/b.py": "any.thing().table('db.raw', 1).write.insertInto('DB.CLEAN')\nspark.table('db.Ä')\n",
+        "src/same.py": "spark.table('t').write.insertInto('t')\n",
+        "src/reads.py": "spark.table('db.raw')\n",
+        "src/none.py": "n = 'v'\nspark.table(n)\nspark.table(f'a{n}')\nspark.table(b'a')\nspark.table(name='a')\ntable('a')\n"
+                       "spark.table('\\ud800')\nspark.table(*['a'])\nspark.table(n, 'a')\nspark.Table('a')\nx.saveAsTable('out')\n",
+        "tests/c.py": "spark.table('db.raw').write.saveAsTable('db.clean')\n",
+    })
+    found = A.table_lineage(A.code_facts(A.scan_sources(files), arguments=True))
+    assert sorted(map(tuple, found.collect())) == [("db.raw", "db.clean", 2), ("db.Ä", "db.clean", 1), ("t", "t", 1)]
+
+
+def test_own_checks_add_findings_and_leave_the_shipped_ones(spark, sf0001):
+    files = source_listing(spark, {"src/a.py": "df.show()\nshow()\ns = 'on /mnt/a and /mnt/b'\nt = '/mnt/a'\nb = b'x/mnt/'\ndf.show(); df.show()\n"})
+    rules = spark.read.parquet(os.path.join(sf0001, "audit_rules.parquet"))
+    checks = [*Q.OWN_CHECKS, A.OwnCheck("own:all", "MINOR", F.col("name") == "show")]
+    name = Q.run_custom_checks(spark, files, rules, run_namespace("own"), checks)
+    assert sorted((r["rule_id"], r["line"], r["type"]) for r in spark.read.table(name).collect()) == [
+        ("own:U001", 1, "CODE_SMELL"), ("own:U001", 6, "CODE_SMELL"), ("own:U001", 6, "CODE_SMELL"), ("own:U002", 3, "BUG"),
+        ("own:all", 1, "BUG"), ("own:all", 2, "BUG"), ("own:all", 6, "BUG"), ("own:all", 6, "BUG"), ("pyspark:S004", 4, "BUG")]
+    shipped = Q.audit_findings(spark, sf0001).select("path", "line", "rule_id", "severity", "type")
+    both = Q.custom_code_checks_job(spark, sf0001).where("rule_id NOT LIKE 'own:%'")
+    assert sorted(both.collect()) == sorted(shipped.collect())
+    with pytest.raises(ValueError, match="shipped"):
+        Q.run_custom_checks(spark, files, rules, run_namespace("own"), [A.OwnCheck("pyspark:S001", "MAJOR", "true")])

@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 
 from rowgate.plans import csv_landing as L
-from rowgate.sources.csv_text import classify_lines, read_csv_files, scan_csv_lines, write_csv_files
+from rowgate.sources.csv_text import (
+    classify_lines, read_csv_files, scan_csv_folder, scan_csv_lines, scan_csv_lines_inferred, write_csv_files,
+)
 from rowgate.workspace import scratch_path
 
 COLS = ("customer_id", "email", "age", "segment")
@@ -144,3 +146,39 @@ def test_csv_files_round_trip_keeps_spaces(spark):
     assert [tuple(r) for r in back.collect()] == [(" C1 ", "a@x.org", "41", " retail")]
     inferred = read_csv_files(spark, path, infer=True)
     assert dict(inferred.dtypes)["age"] == "int"
+
+
+def test_commas_split_only_outside_quotes_wherever_these_stand(spark):
+    # Made-up lines with quotes inside fields, doubled quotes and a quote that never closes.
+    lines = ["customer_id,email,age,segment", 'C1,a"b,c"d,30,retail', '"C,2","x ""y"", z",,""', 'C3, "e,f" ,"41",a\r', 'C4,"open,5,b', "", "C5"]
+    rows = spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(lines, 1)], "file_path string, line_no int, line string")
+    assert [tuple(r)[2:] for r in scan_csv_lines(rows).orderBy("line_no").collect()] == [
+        ("C1", 'a"b,c"d', "30", "retail"), ("C,2", 'x "y", z', None, None), ("C3", ' "e,f" ', "41", "a"),
+        ("C4", '"open,5,b', None, None), ("C5", None, None, None)]
+
+
+def test_files_are_read_by_their_own_headers(spark, tmp_path):
+    # Made-up files in folders, one larger than what a task reads at once.
+    (tmp_path / "new files").mkdir()
+    (tmp_path / "new files" / "a+b%20.csv").write_text("\ufeffSEGMENT,customer_id\r\nretail,C1\r\n\r\n", newline="")
+    many = [f"C{i},e{i}@x.de,30,online" for i in range(3000)]
+    (tmp_path / "b.csv").write_text("\n".join(["customer_id,email,age,segment", *many, many[0]]))
+    (tmp_path / "empty.csv").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = scan_csv_folder(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in found if r["file_path"] != "b.csv"] == [("new files/a+b%20.csv", "C1", None, None, "retail")]
+    assert Counter(",".join(tuple(r)[1:]) for r in found if r["file_path"] == "b.csv") == Counter([*many, many[0]])
+
+
+def test_inferred_types_fit_every_value(spark):
+    # Made-up lines: one column of whole numbers, one with a fraction, one with text.
+    lines = ["customer_id,email,age,segment", "1,1.5,,a", "20,2,,b", ",3,,7"]
+    rows = spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(lines, 1)], "file_path string, line_no int, line string")
+    found = scan_csv_lines_inferred(rows)
+    assert dict(found.dtypes) == {
+        "file_path": "string", "line_no": "int", "customer_id": "int", "email": "double", "age": "string", "segment": "string"}
+    assert [tuple(r)[2:] for r in found.orderBy("line_no").collect()] == [(1, 1.5, None, "a"), (20, 2.0, None, "b"), (None, 3.0, None, "7")]
