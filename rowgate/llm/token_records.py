@@ -1,6 +1,6 @@
 """Token-id files for training: framed binary records with an offset index.
 
-Each document becomes one record, in ascending key order over all files::
+Each document becomes one record, in ascending key order over all files unless told otherwise::
 
     8 bytes   payload length, little-endian
     4 bytes   masked checksum of those 8 bytes
@@ -83,8 +83,8 @@ class TextEncoder:
     Other tokenizers get whole texts.
     """
 
-    #: Words remembered for good, about 60 MB; frequent words come among the first.
-    REMEMBERED = 2_000_000
+    #: Words remembered for good, about 15 MB; frequent words come among the first.
+    REMEMBERED = 500_000
 
     #: An unbroken run of letters, with the blank before it.
     _LETTERS = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
@@ -155,17 +155,23 @@ class TextEncoder:
         new = np.ones(len(distinct), bool)
         inside = place < len(self.known)
         new[inside] = self.known[place[inside]] != distinct[inside]
-        ids, starts, counts = self._encode_words([data[begins[i]:ends[i]].tobytes() for i in first[new]])
-        known = np.insert(self.known, place[new], distinct[new])
-        starts = np.insert(self.starts, place[new], starts + len(self.ids))
-        counts = np.insert(self.counts, place[new], counts)
-        ids = np.append(self.ids, ids)
+        # Ids of this slice's words: those known, then the new ones.
+        starts, counts = np.empty(len(distinct), np.int64), np.empty(len(distinct), np.int64)
+        old, known_counts = place[~new], self.counts[place[~new]]
+        before = np.cumsum(known_counts) - known_counts
+        ids = self.ids[np.arange(known_counts.sum()) + np.repeat(self.starts[old] - before, known_counts)]
+        starts[~new], counts[~new] = before, known_counts
+        more, more_starts, counts[new] = self._encode_words([data[begins[i]:ends[i]].tobytes() for i in first[new]])
+        starts[new] = more_starts + len(ids)
+        ids = np.append(ids, more)
         if len(self.known) < self.REMEMBERED:
-            self.known, self.starts, self.counts, self.ids = known, starts, counts, ids
-        at = place + np.cumsum(new) - new
-        own = counts[at][word]
+            self.known = np.insert(self.known, place[new], distinct[new])
+            self.starts = np.insert(self.starts, place[new], more_starts + len(self.ids))
+            self.counts = np.insert(self.counts, place[new], counts[new])
+            self.ids = np.append(self.ids, more)
+        own = counts[word]
         after = np.cumsum(own)
-        shift = starts[at][word] - (after - own)
+        shift = starts[word] - (after - own)
         out = ids[np.arange(after[-1] if len(after) else 0) + np.repeat(shift, own)]
         cuts = np.append(0, after)[np.searchsorted(begins, offsets)]
         return [out[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
@@ -199,9 +205,10 @@ def _encoder(definition: str, width: int) -> TextEncoder:
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, *, end_id: int = 0,
-                        key: str = "doc_id", text: str = "text") -> int:
+                        key: str = "doc_id", text: str = "text", sort: bool = True) -> int:
     """Encode every text into record files under the new ``folder`` and index them.
 
+    Records are in ascending key order or, without ``sort``, in that of ``docs``.
     Returns the bytes per token id: 2 if the vocabulary allows, else 4.
     """
     spark = docs.sparkSession
@@ -226,8 +233,9 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, *, en
 
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ordered = source.repartitionByRange(size // TEXT_BYTES_PER_FILE + 1, "key").sortWithinPartitions("key")
-    ordered.mapInArrow(encode, "frame binary").select(F.col("frame").cast("string")).write.text(
+    source = source.withColumn("place", F.col("key") if sort else F.monotonically_increasing_id())
+    ordered = source.repartitionByRange(size // TEXT_BYTES_PER_FILE + 1, "place").sortWithinPartitions("place")
+    ordered.select("key", "text").mapInArrow(encode, "frame binary").select(F.col("frame").cast("string")).write.text(
         f"{folder}/records", lineSep="\n", compression="none")
     index_records(spark, folder, width).write.parquet(f"{folder}/index")
     return width
@@ -257,10 +265,11 @@ def index_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
 
     found = _files(spark, folder).mapInArrow(
         walk, "file string, offset long, length long, key long, n_tokens long, start long")
-    # One row for each file: names sort as the files' key ranges do.
+    # One row for each file.  Their numbers follow the order of the records; as text, 100000 would come before 99999.
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("own")).select(
         F.col("file").alias("name"),
-        (F.sum("own").over(Window.orderBy("file")) - F.col("own")).alias("before"))
+        (F.sum("own").over(Window.orderBy(number)) - F.col("own")).alias("before"))
     return found.join(files, found["file"] == files["name"]).select(
         "file", "offset", "length", "key", "n_tokens", (F.col("start") + F.col("before")).alias("start"))
 

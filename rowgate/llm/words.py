@@ -141,3 +141,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             upto = max(at + 1, int(np.searchsorted(ends, limit, "right")))
             yield batch.slice(at, upto - at)
             at = upto
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number and their inverses, modulo 2^64."""
+    def of(base: int) -> np.ndarray:
+        factors = np.full(n, base, np.uint64)
+        factors[:1] = 1
+        return np.multiply.accumulate(factors)
+    return of(_STEP), of(pow(_STEP, -1, 1 << 64))
