@@ -1,5 +1,7 @@
 """Row-level validation queries against their DuckDB statements."""
 
+from datetime import datetime, timezone
+
 import pytest
 
 from rowgate.plans import customer_rules as Q
@@ -33,3 +35,12 @@ def test_matches_sql(spark, data_root, folder, query, sql):
 
     d = os.path.join(data_root, folder)
     assert_same_rows(query(spark, d), sql, d)
+
+
+def test_quarantine_stamp_gives_all_rows_one_instant_and_changes_nothing_else(spark, odd):
+    stamped = Q.quarantine_stamp(spark, odd, datetime(2025, 3, 1, 12, tzinfo=timezone.utc))
+    assert [r[0].isoformat() for r in stamped.selectExpr("CAST(quarantined_at AS timestamp_ntz)").distinct().collect()] == ["2025-03-01T12:00:00"]
+    history = spark.read.parquet(f"{odd}/quarantine_history.parquet").drop("quarantined_at", "run_id")
+    rows = stamped.drop("quarantined_at")
+    assert rows.exceptAll(history).isEmpty() and history.exceptAll(rows).isEmpty()
+    assert Q.quarantine_stamp(spark, odd).select("quarantined_at").distinct().count() == 1
