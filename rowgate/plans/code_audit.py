@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.operators import code_audit as A
+from rowgate.operators.code_copies import copied_functions, functions_of
 from rowgate.sinks.tables import overwrite_table, replace_table
 from rowgate.sources.source_tree import read_source_tree
 from rowgate.sources.tables import Namespace, read_parquet_table
@@ -114,7 +115,7 @@ def export_findings(
     is observed during the write, and findings never fail the job.
     ``out_path`` must not exist yet; an existing folder is never replaced.
     """
-    f = findings_of(files, rules, roots)
+    f = cut_lineage(findings_of(files, rules, roots))  # sorting reads its input twice, and parsing is costly
     root_rank = F.array_position(F.array(*[F.lit(r) for r in roots]), F.substring_index("path", "/", 1))
     ordered = f.orderBy(root_rank, F.col("path"), F.col("ord"), F.col("seq"))
     obs = Observation("audit_total")
@@ -216,6 +217,11 @@ def table_lineage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.table_lineage(A.code_facts(A.scan_sources(_listing(spark, data_dir)), arguments=True))
 
 
+def duplicate_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Functions of the job files that exist more than once, to be merged into a shared one."""
+    return copied_functions(cut_lineage(functions_of(A.scan_sources(_listing(spark, data_dir)))))
+
+
 def scan_source_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, length, text)`` of every Python file at any depth below ``folder``, hidden and empty ones included."""
     files = read_source_tree(spark, folder).where(F.col("path").endswith(".py"))

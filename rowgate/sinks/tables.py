@@ -11,8 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+VERSION_MARK = "--"  # between a table's folder name and the version that replace_table wrote
+
+
 def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> None:
-    """Replace a table's contents (creating it if needed); reruns leave the same rows."""
+    """Replace a table's contents (creating it if needed); reruns leave the same rows.
+
+    A table that ``replace_table`` has moved is replaced in that way again,
+    since its first folder is still taken.
+    """
+    spark = df.sparkSession
+    if not partition_by and spark.catalog.tableExists(name) and VERSION_MARK in _location(spark, name).rpartition("/")[2]:
+        replace_table(df, name)
+        return
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -43,7 +54,7 @@ def replace_table(df: DataFrame, name: str) -> None:
     if [(f.name, f.dataType) for f in table.schema] != [(f.name, f.dataType) for f in df.schema]:
         raise ValueError(f"{name} has the columns {table.schema.simpleString()}, the new rows {df.schema.simpleString()}")
     folder, _, current = _location(spark, name).rpartition("/")
-    version = f"{folder}/{current.partition('--')[0]}--{uuid.uuid4().hex}"
+    version = f"{folder}/{current.partition(VERSION_MARK)[0]}{VERSION_MARK}{uuid.uuid4().hex}"
     df.write.parquet(version)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
     spark.catalog.refreshTable(name)
