@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,9 +92,12 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with surrogates in place of personal data."""
+    """Every document with surrogates in place of personal data.
+
+    The key is ``SURROGATE_SECRET``; without it, one is drawn for this run and forgotten.
+    """
     docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_SECRET", "local"))
+    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_SECRET") or secrets.token_hex(32))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

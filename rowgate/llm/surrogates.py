@@ -7,7 +7,7 @@ mention, and different entities get different ones:
   permuted by a keyed Feistel network over all numbers of that length, so two
   numbers never share a surrogate.  Separators and the first digit stay.
 * Mail addresses get a new name in a reserved domain, one for each old domain.
-* Names after a title or with a common given name get new names of the same
+* Names after a title or "name is" or with a common given name get new names of the same
   script and gender, word by word, and so does every other mention of those
   words in the document: a person named in full and by surname stays one person.
 
@@ -39,19 +39,26 @@ NUMBER = (r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"  # cards
 #: Titles that tell a gender, with the script of the name.
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|г-жа"
 TITLE = rf"(?:{FEMALE}|{MALE}|Mx|Dr|Prof|Professor|Doctor|Sir|Rev|Judge|Docteur|Doktor|Sra|Sr|Dra|Доктор)"
-#: Given names that tell a person without a title.
-GIVEN = ("Anna|Maria|Laura|Julia|Sarah|Emily|Emma|Linda|Susan|Karen|Jennifer|Jessica|Elizabeth|Barbara|Patricia|Nancy|Helen|"
-         "Sophie|Camille|Claire|Isabelle|Nathalie|Katharina|Sabine|Ursula|Carmen|Lucía|John|James|Robert|Michael|William|"
-         "David|Richard|Joseph|Thomas|Charles|Daniel|Matthew|Anthony|Steven|Andrew|Paul|Peter|George|Kevin|Brian|Edward|"
-         "Pierre|Jean|François|Nicolas|Hans|Klaus|Wolfgang|Jürgen|Stefan|Carlos|José|Juan|Miguel|Javier")
+#: Given names that tell a person without a title, and the gender.
+FEMALE_GIVEN = ("Anna|Maria|Laura|Julia|Sarah|Emily|Emma|Linda|Susan|Karen|Jennifer|Jessica|Elizabeth|Barbara|Patricia|Nancy|"
+                "Helen|Sophie|Camille|Claire|Isabelle|Nathalie|Katharina|Sabine|Ursula|Carmen|Lucía")
+MALE_GIVEN = ("John|James|Robert|Michael|William|David|Richard|Joseph|Thomas|Charles|Daniel|Matthew|Anthony|Steven|Andrew|"
+              "Paul|Peter|George|Kevin|Brian|Edward|Pierre|Jean|François|Nicolas|Hans|Klaus|Wolfgang|Jürgen|Stefan|Carlos|"
+              "José|Juan|Miguel|Javier")
+#: Words after which any name stands.
+INTRODUCED = r"(?<=[Nn]ame is |[Nn]ame: )"
+#: Surnames that are months too; alone, they are taken for the month.
+MONTHS = ("March", "April", "May", "June", "August")
 PART = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)*"
 WORD = rf"{PART}(?:-{PART})*"
 BETWEEN = r"(?:(?:(?:[A-ZА-Я]\.)+|van|von|der|den|de|del|la|le|du|di|da) )*"
 PERSON = (rf"(?<!\p{{L}})(?:(?:{TITLE}\.? )+{BETWEEN}{WORD}(?: {BETWEEN}{WORD}){{0,2}}"
-          rf"|(?:{GIVEN})(?: {BETWEEN}{WORD}){{1,2}})")
+          rf"|(?:{FEMALE_GIVEN}|{MALE_GIVEN})(?: {BETWEEN}{WORD}){{1,2}}"
+          rf"|(?=\p{{Lu}}){INTRODUCED}{WORD}(?: {BETWEEN}{WORD}){{1,2}})")
 ENTITY = f"{MAIL}|{ADDRESS}|{NUMBER}|{PERSON}"
 
 HEX = "0123456789abcdef"
+NAME_LETTERS = 18  # 54 bits: among ten million names, two collide once in some 360 draws
 LATIN, CYRILLIC = "bdfghjklmnprstvzaeiou", "бдфгхжклмнпрствзаеиоу"
 INITIALS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
 
@@ -111,12 +118,14 @@ def _renamed(found: Column, secret: str) -> Column:
     """The words of a name as ``(word, other)``; titles and small words stay."""
     words = F.split(found, " ")
     titles = F.size(F.filter(words, lambda word: word.rlike(rf"^{TITLE}\.?$")))
-    female = found.rlike(rf"^(?:{FEMALE})\.? ") | (~found.rlike(rf"^(?:{MALE})\.? ") & F.get(words, titles).rlike("[ae]$"))
+    given = F.get(words, titles)
+    sounds_female = given.rlike(rf"^(?:{FEMALE_GIVEN})$") | (~given.rlike(rf"^(?:{MALE_GIVEN})$") & given.rlike("(?:a|а|ie|[clnt]e)$"))
+    female = found.rlike(rf"^(?:{FEMALE})\.? ") | (~found.rlike(rf"^(?:{MALE})\.? ") & sounds_female)
 
     def renamed(word: Column, place: Column) -> Column:
         digest = _digest(secret, word)
         name = F.concat(*(F.translate(F.substring(digest, i, 1), HEX, "bdfghjklmnprstvz" if i % 2 else "aeioaeiouaeioaei")
-                          for i in range(1, 13)))
+                          for i in range(1, NAME_LETTERS + 1)))
         first = (place == titles) & (F.size(words) > titles + 1)
         name = F.when(first, F.concat(name, F.when(female, "na").otherwise("n"))).otherwise(name)
         name = F.when(word.rlike(r"\p{IsCyrillic}"), F.translate(name, LATIN, CYRILLIC)).otherwise(name)
@@ -160,7 +169,7 @@ def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text", c
     # A document's names, word by word, are looked for in the rest of it too.
     people = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(f"({PERSON})"), F.lit(1)))
     pairs = F.filter(F.flatten(F.transform(people, lambda x: _renamed(x, salted))),
-                     lambda pair: (pair["word"] != pair["other"]) & ~pair["word"].endswith("."))
+                     lambda pair: (pair["word"] != pair["other"]) & ~pair["word"].endswith(".") & ~pair["word"].isin(*MONTHS))
     docs = docs.withColumn(names, pairs)
     mention = F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), F.array_join(F.array_distinct(F.col(names)["word"]), "|"), F.lit(r")(?!\p{L})"))
     docs = docs.withColumn(pattern, F.when(F.size(names) > 0, mention).otherwise(F.lit(ENTITY)))
