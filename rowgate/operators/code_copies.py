@@ -43,7 +43,7 @@ def tree_digest(function: ast.AST) -> str:
 
 
 def _functions(text: str | None) -> Iterator[tuple[int, str, str]]:
-    if text is None or text.startswith("﻿"):
+    if text is None or text.startswith("\ufeff"):
         return
     try:
         tree = ast.parse(text)

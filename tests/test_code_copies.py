@@ -54,7 +54,7 @@ def test_copies_match_dumped_trees(spark, data_root):
                 tree = ast.parse(text or "")
             except (SyntaxError, ValueError):
                 continue
-            if (text or "").startswith("﻿"):
+            if (text or "").startswith("\ufeff"):
                 continue
             for node in list(ast.walk(tree)):
                 if isinstance(node, (ast.FunctionDef, ast.AsyncFunctionDef)):
