@@ -123,6 +123,24 @@ def test_components_with_a_hot_key_match_union_find(spark):
     assert got == want
 
 
+def test_many_links_are_not_copied_to_every_machine(spark):
+    nodes = spark.range(240_000).withColumnRenamed("id", "node")
+    found = connected_components(nodes, nodes.selectExpr("node", "node div 2 AS key"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("component != node - node % 2").count() == 0
+    assert found.count() == 240_000
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_components_that_take_several_rounds(spark, broadcast_rows):
+    # Leaves around large centres, and centres in a line: 100-0, 100-1, ..., 101-9, 101-10, ...
+    edges = [(100 + c, leaf) for c in range(5) for leaf in range(9 * c, 9 * c + 10)] + [(60, 61), (61, 62)]
+    memberships = spark.createDataFrame([(n, i) for i, e in enumerate(edges) for n in e], "node long, key long")
+    nodes = memberships.select("node").distinct()
+    got = {r["node"]: r["component"] for r in connected_components(nodes, memberships, broadcast_rows).collect()}
+    assert got == {n: 60 if 60 <= n <= 62 else 0 for e in edges for n in e}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_segment_model_accuracy_and_coverage(spark, data_root, folder):
     d = os.path.join(data_root, folder)
