@@ -5,7 +5,7 @@ import os
 import pandas as pd
 import pytest
 
-from rowgate.operators.identity import connected_components
+from rowgate.operators.identity import connected_components, customer_memberships
 from rowgate.plans import customer_links as Q
 from rowgate.plans.customer_rules import EMAIL_OK_SQL_EXPR, FAILURES_STRING_SQL_EXPR, ID_OK_SQL_EXPR, BLANKS_SQL_EXPR
 from tests.compare import duckdb_rows
@@ -141,6 +141,11 @@ def test_components_that_take_several_rounds(spark, broadcast_rows):
     assert got == {n: 60 if 60 <= n <= 62 else 0 for e in edges for n in e}
 
 
+def test_each_email_is_matched_once(spark, sf0001):
+    keys = customer_memberships(spark.read.parquet(os.path.join(sf0001, "customers_bronze.parquet")))
+    assert keys._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_segment_model_accuracy_and_coverage(spark, data_root, folder):
     d = os.path.join(data_root, folder)
