@@ -5,7 +5,7 @@ import os
 import pandas as pd
 import pytest
 
-from rowgate.operators.identity import connected_components, customer_memberships
+from rowgate.operators.identity import cluster_profiles, connected_components, customer_memberships
 from rowgate.plans import customer_links as Q
 from rowgate.plans.customer_rules import EMAIL_OK_SQL_EXPR, FAILURES_STRING_SQL_EXPR, ID_OK_SQL_EXPR, BLANKS_SQL_EXPR
 from tests.compare import duckdb_rows
@@ -146,6 +146,16 @@ def test_each_email_is_matched_once(spark, sf0001):
     assert keys._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
 
 
+def test_profiles_do_not_copy_rows_for_each_count(spark):
+    raw = spark.createDataFrame(
+        [(1, "A", "a@x.org"), (1, "A", "a@x.org"), (2, " A", "b@x.org"), (3, None, "none")],
+        "record_id long, customer_id string, email string")
+    clusters = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "record_id long, cluster_id long")
+    profiles = cluster_profiles(raw, clusters)
+    assert sorted(map(tuple, profiles.collect())) == [(1, 2, 3, 1, 2), (3, 1, 1, 0, 0)]
+    assert "Expand" not in profiles._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_segment_model_accuracy_and_coverage(spark, data_root, folder):
     d = os.path.join(data_root, folder)
