@@ -128,11 +128,23 @@ def dedup_records(stream: DataFrame, key: str = "record_id", event_time: str = "
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
                     available_now: bool = True) -> StreamingQuery:
-    """Write a stream to Parquet files (exactly-once through the sink's commit log)."""
+    """Write a stream to Parquet files (exactly-once through the sink's commit log).
+
+    Every micro-batch saves the state of each shuffle partition, even an empty
+    one, so a new stream gets no more of them than the cluster runs at once.
+    Its checkpoint keeps that number.
+    """
+    spark = df.sparkSession
     w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     w = w.outputMode(mode)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, min(int(previous), spark.sparkContext.defaultParallelism))
+    try:
+        return w.start()  # takes the settings as they are now
+    finally:
+        spark.conf.set(key, previous)
 
 
 # --------------------------------------------------------------------------

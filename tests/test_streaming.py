@@ -107,3 +107,20 @@ def test_late_rows_only_dropped_behind_the_watermark(spark, bronze_loads, delay,
     assert all(got[k] <= want[k] for k in got)
     if drops is False:
         assert got == want
+
+
+def test_state_has_no_more_parts_than_the_cluster_runs_at_once(spark, bronze_loads):
+    _, bronze, loads = bronze_loads
+    landing, progress = scratch_path(spark, "landing"), scratch_path(spark, "ckpt")
+    _land(bronze, landing, loads[:1])
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40")
+    try:
+        S.run_available(S.start_file_sink(S.dedup_records(_stream(spark, landing, bronze.schema)),
+                                          scratch_path(spark, "dedup"), progress))
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, before)
+    parts = [p for p in os.listdir(os.path.join(progress.removeprefix("file:"), "state", "0")) if p.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
