@@ -18,6 +18,8 @@ from rowgate.workspace import cut_lineage, run_namespace
 SILVER = "customers_silver"
 BRONZE = "customers_bronze"
 BAD_RECORDS = "customers_bad_records"
+#: Partitions of the tables that hold rows by their file.
+FILE_GROUPS = 32
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,23 @@ def csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.table(name)
 
 
+def replace_files(spark: SparkSession, rows: DataFrame, name: str, column: str, files: DataFrame) -> None:
+    """Store ``rows`` in place of what the table holds of the same ``files``; other files' rows stay.
+
+    ``column`` names the file of a row, in ``files`` too.  The table is partitioned
+    by groups of files, so their number doesn't grow with that of the files.
+    Only groups that get a file are written again.
+    """
+    group = F.pmod(F.xxhash64(column), F.lit(FILE_GROUPS)).cast("int")
+    rows, groups = rows.withColumn("file_group", group), files.select(group.alias("file_group")).distinct()
+    if spark.catalog.tableExists(name):
+        delivered = files.select(F.col(column).alias("_file")).distinct()
+        stored = spark.read.table(name).join(F.broadcast(groups), "file_group", "left_semi")
+        kept = stored.join(delivered, stored[column].eqNullSafe(delivered["_file"]), "left_anti")
+        rows = rows.unionByName(cut_lineage(kept))
+    replace_partitions(spark, rows.hint("rebalance", F.col("file_group")), name, ["file_group"], groups)
+
+
 def run_csv_bronze_load(spark: SparkSession, lines: DataFrame, ns: Namespace) -> tuple[str, str]:
     """Write good lines, typed, to bronze and bad lines with reasons to a bad-records table.
 
@@ -63,8 +82,8 @@ def run_csv_bronze_load(spark: SparkSession, lines: DataFrame, ns: Namespace) ->
     )
     bad = classified.where(F.col("status") == "bad").select("file_path", "line_no", "reason", "raw_line")
     files = classified.select("file_path").distinct()
-    replace_partitions(spark, good, ns.table(BRONZE), ["source_file"], files.withColumnRenamed("file_path", "source_file"))
-    replace_partitions(spark, bad, ns.table(BAD_RECORDS), ["file_path"], files)
+    replace_files(spark, good, ns.table(BRONZE), "source_file", files.withColumnRenamed("file_path", "source_file"))
+    replace_files(spark, bad, ns.table(BAD_RECORDS), "file_path", files)
     return ns.table(BRONZE), ns.table(BAD_RECORDS)
 
 

@@ -12,7 +12,7 @@ from rowgate.plans import csv_landing as L
 from rowgate.sources.csv_text import (
     classify_lines, read_csv_files, scan_csv_folder, scan_csv_lines, scan_csv_lines_inferred, write_csv_files,
 )
-from rowgate.workspace import scratch_path
+from rowgate.workspace import run_namespace, scratch_path
 
 COLS = ("customer_id", "email", "age", "segment")
 INT_TEXT = re.compile(r"[+-]?[0-9]+")
@@ -182,3 +182,22 @@ def test_inferred_types_fit_every_value(spark):
     assert dict(found.dtypes) == {
         "file_path": "string", "line_no": "int", "customer_id": "int", "email": "double", "age": "string", "segment": "string"}
     assert [tuple(r)[2:] for r in found.orderBy("line_no").collect()] == [(1, 1.5, None, "a"), (20, 2.0, None, "b"), (None, 3.0, None, "7")]
+
+
+def test_loaded_tables_have_few_partitions_and_replace_only_delivered_files(spark):
+    # Made-up landed lines: 200 files of one good and one bad line.
+    def landed(files, name):
+        return spark.createDataFrame(
+            [(f, n, line) for f in files for n, line in enumerate(["customer_id,email,age,segment", f"{name},e,30,s", "x"], 1)],
+            "file_path string, line_no int, line string")
+
+    ns = run_namespace("csvgroups")
+    tables = L.run_csv_bronze_load(spark, landed([f"f{i}.csv" for i in range(200)], "first"), ns)
+    L.run_csv_bronze_load(spark, landed(["f7.csv", "new.csv"], "second"), ns)
+    L.run_csv_bronze_load(spark, landed(["f8.csv"], "third").where("line_no = 1 OR line = 'x'"), ns)
+    for table in tables:
+        assert spark.sql(f"SHOW PARTITIONS {table}").count() <= L.FILE_GROUPS
+    found = {r["source_file"]: r["customer_id"] for r in spark.read.table(tables[0]).collect()}
+    assert found == {f"f{i}.csv": "first" for i in range(200) if i != 8} | {"f7.csv": "second", "new.csv": "second"}
+    assert spark.read.table(tables[0]).count() == 200
+    assert spark.read.table(tables[1]).count() == 201
