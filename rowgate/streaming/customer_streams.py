@@ -28,6 +28,8 @@ from rowgate.sources.tables import Namespace
 SILVER = "customers_silver"
 QUARANTINE = "customers_quarantine"
 EVENT = "_event_time"
+#: Enough for counts per window: a micro-batch sends on one row for each window and task, however many rows it has.
+WINDOW_STATE_PARTS = 2
 
 
 def as_event_time(col_name: str):
@@ -127,12 +129,12 @@ def dedup_records(stream: DataFrame, key: str = "record_id", event_time: str = "
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, state_parts: int | None = None) -> StreamingQuery:
     """Write a stream to Parquet files (exactly-once through the sink's commit log).
 
     Every micro-batch saves the state of each shuffle partition, even an empty
-    one, so a new stream gets no more of them than the cluster runs at once.
-    Its checkpoint keeps that number.
+    one, so a new stream gets no more of them than the cluster runs at once, or
+    than ``state_parts``.  Its checkpoint keeps that number.
     """
     spark = df.sparkSession
     w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
@@ -140,7 +142,8 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "appe
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, min(int(previous), spark.sparkContext.defaultParallelism))
+    most = spark.sparkContext.defaultParallelism
+    spark.conf.set(key, min(int(previous), most, state_parts or most))
     try:
         return w.start()  # takes the settings as they are now
     finally:
