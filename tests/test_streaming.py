@@ -124,3 +124,13 @@ def test_state_has_no_more_parts_than_the_cluster_runs_at_once(spark, bronze_loa
         spark.conf.set(key, before)
     parts = [p for p in os.listdir(os.path.join(progress.removeprefix("file:"), "state", "0")) if p.isdigit()]
     assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
+
+
+def test_counts_per_window_keep_their_state_in_few_parts(spark, bronze_loads):
+    _, bronze, loads = bronze_loads
+    landing, progress = scratch_path(spark, "landing"), scratch_path(spark, "ckpt")
+    _land(bronze, landing, loads[:1])
+    S.run_available(S.start_file_sink(S.counts_by_change_day(_stream(spark, landing, bronze.schema)),
+                                      scratch_path(spark, "late"), progress, state_parts=S.WINDOW_STATE_PARTS))
+    parts = [p for p in os.listdir(os.path.join(progress.removeprefix("file:"), "state", "0")) if p.isdigit()]
+    assert 0 < len(parts) <= S.WINDOW_STATE_PARTS
