@@ -1,5 +1,7 @@
 """Rule semantics on small hand-built rows, including the three-profile edge matrix."""
 
+import time
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -8,6 +10,7 @@ from pyspark.sql import types as T
 
 from rowgate.functions.columns import fill_missing, normalize_category
 from rowgate.functions.rules import CUSTOMER_RULES, allowed, int_range, matches, present
+from rowgate.functions.text import BLANK_CLASS, EMAIL_PATTERN
 from rowgate.operators import profiling as P
 from rowgate.operators import validate as V
 
@@ -130,3 +133,25 @@ def test_split_is_a_partition(spark, rows):
     reasons = df.select(V.failure_string(V.rule_checks(df, CUSTOMER_RULES)).alias("r"))
     assert reasons.where(F.col("r") == "").count() == good.count()
     assert good.repartition(3).count() == good.coalesce(1).count()
+
+
+def test_usual_emails_are_told_fast(spark):
+    usual = "concat('name.surname', id, '@mailbox', id % 100, '.example')"
+    emails = spark.range(0, 400_000, 1, 1).selectExpr(f"{usual} AS email").cache()
+    assert emails.count() == 400_000
+    slow = f"\\A[^@{BLANK_CLASS}]+@[^@{BLANK_CLASS}]+\\.[A-Za-z]{{2,}}\\z"
+
+    def seconds(pattern):
+        began = time.perf_counter()
+        assert emails.where(~matches(emails.schema, "email", pattern)).count() == 0
+        return time.perf_counter() - began
+
+    took = [(seconds(EMAIL_PATTERN), seconds(slow)) for _ in range(3)]
+    assert min(t for t, _ in took) < 0.6 * min(t for _, t in took)
+    emails.unpersist()
+
+
+def test_emails_beyond_ascii_keep_their_rule(spark):
+    emails = ["ünal@example.org", "u@bücher.example", "　u@example.org ", "u　v@example.org", "u v@example.org"]
+    df = spark.createDataFrame([(e,) for e in emails], "email string")
+    assert [r[0] for r in df.select(matches(df.schema, "email")).collect()] == [True, True, True, False, False]
