@@ -141,6 +141,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             upto = max(at + 1, int(np.searchsorted(ends, limit, "right")))
             yield batch.slice(at, upto - at)
             at = upto
+        pa.default_memory_pool().release_unused()  # worker processes outlive their tasks and would keep it
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
