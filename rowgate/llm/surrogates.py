op9_pseudonymised_documents: try each kind of personal data only where it can begin

Symptom: replacing personal data takes 1464 CPU seconds for each GB of documents, 1458 of 1469 task seconds a GB in the JVM.
Evidence: nearly all of it is regular expressions. At every character they tried some ten alternatives, each behind a look back. Over 25 million characters, names took 1.2 s and numbers 1.6 s on 4 cores.
Fix: numbers and names are tried only after a look at the next character, which must be a digit, "+" or "(", or a capital (or the first letter of two Russian titles). What they match is unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1384 -> 410 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 84 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11226 -> 2572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 200 -> 44 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 561 -> 278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -52,10 +52,11 @@ MONTHS = ("March", "April", "May", "June", "August")
 PART = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)*"
 WORD = rf"{PART}(?:-{PART})*"
 BETWEEN = r"(?:(?:(?:[A-ZА-Я]\.)+|van|von|der|den|de|del|la|le|du|di|da) )*"
-PERSON = (rf"(?<!\p{{L}})(?:(?:{TITLE}\.? )+{BETWEEN}{WORD}(?: {BETWEEN}{WORD}){{0,2}}"
+PERSON = (rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{TITLE}\.? )+{BETWEEN}{WORD}(?: {BETWEEN}{WORD}){{0,2}}"
           rf"|(?:{FEMALE_GIVEN}|{MALE_GIVEN})(?: {BETWEEN}{WORD}){{1,2}}"
           rf"|(?=\p{{Lu}}){INTRODUCED}{WORD}(?: {BETWEEN}{WORD}){{1,2}})")
-ENTITY = f"{MAIL}|{ADDRESS}|{NUMBER}|{PERSON}"
+#: A look at the next character spares most places in a text the longer attempts; PERSON begins with one too.
+ENTITY = rf"{MAIL}|(?=[\d+(])(?:{ADDRESS}|{NUMBER})|{PERSON}"
 
 HEX = "0123456789abcdef"
 NAME_LETTERS = 18  # 54 bits: among ten million names, two collide once in some 360 draws
@@ -171,7 +172,7 @@ def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text", c
     pairs = F.filter(F.flatten(F.transform(people, lambda x: _renamed(x, salted))),
                      lambda pair: (pair["word"] != pair["other"]) & ~pair["word"].endswith(".") & ~pair["word"].isin(*MONTHS))
     docs = docs.withColumn(names, pairs)
-    mention = F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), F.array_join(F.array_distinct(F.col(names)["word"]), "|"), F.lit(r")(?!\p{L})"))
+    mention = F.concat(F.lit(rf"{ENTITY}|(?=\p{{Lu}})(?<!\p{{L}})(?:"), F.array_join(F.array_distinct(F.col(names)["word"]), "|"), F.lit(r")(?!\p{L})"))
     docs = docs.withColumn(pattern, F.when(F.size(names) > 0, mention).otherwise(F.lit(ENTITY)))
 
     found = F.regexp_extract_all(F.col(text), F.concat(F.lit("("), F.col(pattern), F.lit(")")), F.lit(1))
