customer_history_job: find neighbouring records with three shuffles and no join

Symptom: building the change history of 0.07 GB of customer tables writes 612 MB of shuffle data and reads 779 MB.
Evidence: each look for the record before or after joined the records with a summary of their own days. The plan had 3 sort-merge joins, read and deduplicated the input twice, and moved the records with their values again for every join.
Fix: records are first compared within their day, where repeats are dropped. Then only the first two and the last of each day are brought together by customer; the others stay spread by day, so a placeholder id still doesn't fill one task.
Effect: at 1 GB of input CPU 1413 -> 732 s, shuffle 6.34 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.92 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 5959 -> 2896 s, shuffle 38.59 -> 16.02 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 5.56 GB, longest task 55 -> 43 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1159 -> 750 s, shuffle 5.50 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 0.88 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -2,8 +2,8 @@
 
 Records of one key are compared with their neighbours in time.  A key may hold
 a large share of all records (a placeholder id, for example), so neighbours are
-looked up within each day first; only one record for each key and day is needed
-to link the days.
+looked up within each day first; then only the few records of a day that can
+have a neighbour on another day are brought together by key.
 """
 
 from __future__ import annotations
@@ -14,29 +14,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_neighbour(df: DataFrame, key: str, at: str, value: Column, name: str, ahead: bool = False) -> DataFrame:
-    """Add ``value`` of the record just before (or ``ahead``: just after) each one; NULL at the end.
+def with_neighbour(df: DataFrame, group: Sequence[str], at: str, value: Column, name: str, ahead: bool = False) -> DataFrame:
+    """Add ``value`` of the record just before (or ``ahead``: just after) each one of its group; NULL at the end.
 
-    ``(key, at)`` must be unique and not NULL, and ``value`` must not be NULL.
+    ``(*group, at)`` must be unique, and ``value`` must not be NULL.
     """
-    order = (lambda c: F.col(c).desc()) if ahead else F.col
-    df = df.withColumns({"_day": F.to_date(at), "_value": value})
-    near = F.lag("_value").over(Window.partitionBy(key, "_day").orderBy(order(at)))
-    # The record that the next day with records (in that direction) looks back to.
-    edge = (F.min_by if ahead else F.max_by)("_value", at)
-    days = df.groupBy(key, "_day").agg(edge.alias("_edge")).select(
-        key, "_day", F.lag("_edge").over(Window.partitionBy(key).orderBy(order("_day"))).alias("_far"))
-    return df.withColumn("_near", near).join(days, [key, "_day"]).withColumn(
-        name, F.coalesce("_near", "_far")).drop("_day", "_value", "_near", "_far")
+    return df.withColumn(name, (F.lead if ahead else F.lag)(value).over(Window.partitionBy(*group).orderBy(at)))
 
 
 def versions(records: DataFrame, key: str, at: str, values: Sequence[str]) -> DataFrame:
     """``(key, *values, valid_from, valid_to, is_current)`` of each time that ``values`` changed.
 
-    ``records`` has one row for each key and time.  A record that only repeats
-    the one before starts no version.
+    ``records`` has one row for each key and time; those without a key or time
+    are left out.  A record that only repeats the one before starts no version.
     """
-    rows = with_neighbour(records.select(key, at, *values), key, at, F.struct(*values), "_before")
-    changed = rows.where(~F.col("_before").eqNullSafe(F.struct(*values))).drop("_before")
-    dated = with_neighbour(changed, key, at, F.col(at), "valid_to", ahead=True)
-    return dated.select(key, *values, F.col(at).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    repeats = F.col("_before").eqNullSafe(F.col("_value"))
+    rows = records.select(key, at, F.struct(*values).alias("_value"), F.to_date(at).alias("_day")).dropna(subset=[key, at])
+
+    day = (key, "_day")
+    rows = with_neighbour(rows, day, at, F.col("_value"), "_before").where(~repeats)
+    rows = with_neighbour(rows, day, at, F.col(at), "_next", ahead=True)
+    # The first record of a day may repeat the day before, whose last version then ends with the second one.
+    third = F.lag(at, 2).over(Window.partitionBy(*day).orderBy(at)).isNotNull()
+    rows = rows.select(key, at, "_value", "_next", F.col("_before").isNull().alias("_first"),
+                       F.when(third & F.col("_next").isNotNull(), F.col("_day")).alias("_inside"))
+
+    across = (key, "_inside")  # NULL for the records that may have a neighbour on another day
+    rows = with_neighbour(rows, across, at, F.col("_value"), "_before").where(~(F.col("_first") & repeats))
+    rows = with_neighbour(rows, across, at, F.col(at), "_later", ahead=True).withColumn("valid_to", F.coalesce("_next", "_later"))
+    return rows.select(key, "_value.*", F.col(at).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgate.functions.rules import Condition
+from rowgate.operators.history import versions
 from rowgate.plans import customer_jobs as J
 from rowgate.plans import customer_publishing as P
 from rowgate.sinks.tables import replace_table
@@ -68,6 +69,24 @@ def test_history_by_hand(spark):
             ("a@x.de", at(2024, 3, 6), None, True)]
 
 
+def test_history_over_days_with_many_and_few_records(spark):
+    # Hours of each day's records, with their values; NULL is a value too.
+    days = [[(1, 1), (2, 1), (3, 2), (4, 2), (5, 3), (6, None), (7, 2)], [(1, 2)], [(2, 2), (3, 2)], [(1, 2), (4, 5), (9, 5)], [(3, 5), (5, 6), (8, 7)], [(0, None)]]
+    records = [(key, at(2024, 5, day, hour), value) for key in ("A", "B") for day, day_records in enumerate(days, 1) for hour, value in day_records]
+    odd = [(None, at(2024, 5, 1), 1), (None, at(2024, 5, 2), 2), ("A", None, 9), ("C", None, 1)]
+    made = versions(spark.createDataFrame(records + odd, "id string, at timestamp_ntz, value int"), "id", "at", ["value"])
+    starts = [(r[1], r[2]) for i, r in enumerate(records) if r[0] == "A" and (i == 0 or r[2] != records[i - 1][2])]
+    ends = [*(start for start, _ in starts[1:]), None]
+    rows = [(key, value, start, end, end is None) for key in ("A", "B") for (start, value), end in zip(starts, ends)]
+    assert [tuple(r) for r in made.orderBy("id", "valid_from").collect()] == rows
+
+
+def test_history_moves_the_records_without_a_join(spark, sf0001):
+    rows = P.customer_versions(*(spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in ("customers_silver_prior", "customers_bronze")))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 3
+
+
 def test_a_load_at_the_limit_is_published_and_one_above_it_is_in_no_table(spark):
     good = lambda i, load: (i, f"C{i}", "a@x.de", 30, "retail", None, load)
     bad = lambda i, load: (i, f"C{i}", "a@x.de", 5, "retail", None, load)
