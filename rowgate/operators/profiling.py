column_null_profile: count distinct values column by column, without spill

Symptom: over 19.6 million rows (648 MB) with 2 cores and 1.8 GB of heap, the profile spills 694 MB to disk.
Evidence: one aggregation counted the distinct values of all nine columns. Each task kept a row as wide as all columns for every value of every column, up to 455 MB.
Fix: each column's distinct values are counted on their own, reading only that column; one more pass counts NULLs and blanks. The columns are thus read twice.
Effect: at 1 GB of input CPU 1058 -> 566 s, shuffle 0.76 -> 0.74 GB, spill 1.23 -> 0.00 GB, read 0.58 -> 1.17 GB, longest task 89 -> 17 s, peak JVM execution memory of a task 919 -> 168 MB; at 6 GB of input CPU 4782 -> 2272 s, shuffle 4.51 -> 4.44 GB, spill 6.98 -> 1.86 GB, read 3.50 -> 7.02 GB, longest task 138 -> 25 s, peak JVM execution memory of a task 1804 -> 839 MB; with hot keys, at 1 GB of input CPU 1056 -> 544 s, shuffle 0.75 -> 0.73 GB, spill 1.21 -> 0.00 GB, read 0.58 -> 1.17 GB, longest task 72 -> 13 s, peak JVM execution memory of a task 919 -> 168 MB.

@@ -1,7 +1,7 @@
 """Counting and profiling operators.
 
-All of them are single aggregations with partial (map-side) aggregation, so
-the shuffle carries one small row per group and partition, never raw rows.
+All of them aggregate partially on the map side first, so the shuffle carries
+one small row per group and partition, never raw rows.
 """
 
 from __future__ import annotations
@@ -104,31 +104,24 @@ def category_distribution(good: DataFrame, category_col: str = "segment", key_co
 def column_null_profile(df: DataFrame) -> DataFrame:
     """Per column: NULL rows, blank strings and exact distinct non-NULL values.
 
-    One pass computes all counts; the distinct counts share one expanded
-    aggregation that Spark plans for multiple distinct aggregates.
+    One pass counts NULLs and blanks.  The distinct values of each column are
+    counted on their own, so a task holds the values of one column at a time,
+    not a row of all columns for each value.  From a columnar table each of
+    these counts reads only its column.
     """
-    aggs = []
+    none = F.lit(0).cast("bigint")
+    counts, distinct = [], []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(c.isNotNull() & is_blank(c)).alias(f"b{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"b{i}"))
-        aggs.append(F.countDistinct(c).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    n = len(df.schema.fields)
-    stack_args = ", ".join(
-        f"'{f.name}', n{i}, b{i}, d{i}" for i, f in enumerate(df.schema.fields)
-    )
-    return wide.select(
-        F.expr(f"stack({n}, {stack_args}) AS (column_name, nulls, blanks, distinct_values)")
-    ).select(
-        "column_name",
-        F.col("nulls").cast("bigint").alias("nulls"),
-        F.col("blanks").cast("bigint").alias("blanks"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-    )
+        blanks = F.count_if(c.isNotNull() & is_blank(c)) if isinstance(f.dataType, T.StringType) else none
+        counts += [F.count_if(c.isNull()).alias(f"n{i}"), blanks.alias(f"b{i}")]
+        values = df.select(c.alias("value")).distinct().agg(F.count("value").alias("distinct_values"))
+        distinct.append(values.select(F.lit(f.name).alias("column_name"), none.alias("nulls"), none.alias("blanks"), "distinct_values"))
+    stack_args = ", ".join(f"'{f.name}', n{i}, b{i}, 0L" for i, f in enumerate(df.schema.fields))
+    rows = df.agg(*counts).select(
+        F.expr(f"stack({len(distinct)}, {stack_args}) AS (column_name, nulls, blanks, distinct_values)"))
+    return reduce(DataFrame.unionByName, distinct, rows).groupBy("column_name").agg(
+        *(F.sum(c).alias(c) for c in ("nulls", "blanks", "distinct_values")))
 
 
 def approx_distinct_by_group(df: DataFrame, group_col: str, value_col: str, rsd: float = 0.01) -> DataFrame:

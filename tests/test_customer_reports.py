@@ -35,6 +35,21 @@ def test_matches_sql(spark, data_root, folder, query, sql):
     assert_same_rows(query(spark, d), sql, d)
 
 
+def test_null_profile_of_odd_values_and_of_no_rows(spark):
+    from rowgate.operators.profiling import column_null_profile
+
+    rows = [(1, " ", 0.0), (1, "", -0.0), (None, None, float("nan")), (2, "x", float("nan")), (2, "x ", None), (2, "x", 1.5)]
+    df = spark.createDataFrame(rows, "`a.b` long, s string, d double")
+    profile = lambda of: sorted(map(tuple, column_null_profile(of).collect()))
+    assert profile(df) == [("a.b", 1, 0, 2), ("d", 1, 0, 3), ("s", 1, 2, 4)]
+    assert profile(df.where("false")) == [("a.b", 0, 0, 0), ("d", 0, 0, 0), ("s", 0, 0, 0)]
+
+
+def test_null_profile_holds_no_row_of_all_columns_for_each_value(spark, data_root):
+    found = Q.column_null_profile(spark, os.path.join(data_root, "odd"))
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_distinct_within_bound(spark, data_root, folder):
     d = os.path.join(data_root, folder)
