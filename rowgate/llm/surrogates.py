op9_pseudonymised_documents: seek mail addresses only in texts with an "@"

Symptom: replacing personal data still takes 487 CPU seconds for each GB of documents.
Evidence: some 40% of what is left is spent on the pattern for mail addresses, which looks back at every character. Over 25 million characters on 4 cores, mail addresses and names took 0.69 s, names alone 0.30 s.
Fix: the pattern for mail addresses is tried only if the text has an "@", which a plain search finds out much faster. Texts that have one are treated as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1384 -> 410 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 84 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11226 -> 2572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 200 -> 44 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 561 -> 278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -56,7 +56,7 @@ PERSON = (rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{TITLE}\.? )+{BETWEEN}{WORD}(?: {
           rf"|(?:{FEMALE_GIVEN}|{MALE_GIVEN})(?: {BETWEEN}{WORD}){{1,2}}"
           rf"|(?=\p{{Lu}}){INTRODUCED}{WORD}(?: {BETWEEN}{WORD}){{1,2}})")
 #: A look at the next character spares most places in a text the longer attempts; PERSON begins with one too.
-ENTITY = rf"{MAIL}|(?=[\d+(])(?:{ADDRESS}|{NUMBER})|{PERSON}"
+NUMBER_OR_PERSON = rf"(?=[\d+(])(?:{ADDRESS}|{NUMBER})|{PERSON}"
 
 HEX = "0123456789abcdef"
 NAME_LETTERS = 18  # 54 bits: among ten million names, two collide once in some 360 draws
@@ -64,6 +64,15 @@ LATIN, CYRILLIC = "bdfghjklmnprstvzaeiou", "бдфгхжклмнпрствзае
 INITIALS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
 
 
+def _mail_or(text: Column, pattern: str) -> Column:
+    """``pattern``, after that of mail addresses if ``text`` can have any."""
+    return F.when(text.contains("@"), F.lit(f"{MAIL}|{pattern}")).otherwise(F.lit(pattern))
+
+
+def _all_found(text: Column, pattern: Column) -> Column:
+    return F.regexp_extract_all(text, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(1))
+
+
 def _digest(secret: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("\x1f", F.lit(secret), *parts), 256)
 
@@ -151,7 +160,7 @@ def surrogate(found: Column, secret: str) -> Column:
 
 def clear_secret(docs: DataFrame, secret: str, text: str = "text") -> str:
     """``secret``, salted if need be so that no two mail addresses or names share a surrogate."""
-    drawn = docs.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(f"({MAIL}|{PERSON})"), F.lit(1))).alias("found"))
+    drawn = docs.select(F.explode(_all_found(F.col(text), _mail_or(F.col(text), PERSON))).alias("found"))
     drawn = cut_lineage(drawn.select(F.when(F.col("found").contains("@"), F.lower("found")).otherwise(F.col("found"))
                                      .alias("found")).distinct())
     for salt in count():
@@ -168,14 +177,14 @@ def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text", c
     names, pattern = free_name(docs, "surrogate_names"), free_name(docs, "surrogate_pattern")
 
     # A document's names, word by word, are looked for in the rest of it too.
-    people = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(f"({PERSON})"), F.lit(1)))
+    people = F.array_distinct(_all_found(F.col(text), F.lit(PERSON)))
     pairs = F.filter(F.flatten(F.transform(people, lambda x: _renamed(x, salted))),
                      lambda pair: (pair["word"] != pair["other"]) & ~pair["word"].endswith(".") & ~pair["word"].isin(*MONTHS))
     docs = docs.withColumn(names, pairs)
-    mention = F.concat(F.lit(rf"{ENTITY}|(?=\p{{Lu}})(?<!\p{{L}})(?:"), F.array_join(F.array_distinct(F.col(names)["word"]), "|"), F.lit(r")(?!\p{L})"))
-    docs = docs.withColumn(pattern, F.when(F.size(names) > 0, mention).otherwise(F.lit(ENTITY)))
+    mention = F.concat(F.lit(r"|(?=\p{Lu})(?<!\p{L})(?:"), F.array_join(F.array_distinct(F.col(names)["word"]), "|"), F.lit(r")(?!\p{L})"))
+    docs = docs.withColumn(pattern, F.concat(_mail_or(F.col(text), NUMBER_OR_PERSON), F.when(F.size(names) > 0, mention).otherwise("")))
 
-    found = F.regexp_extract_all(F.col(text), F.concat(F.lit("("), F.col(pattern), F.lit(")")), F.lit(1))
+    found = _all_found(F.col(text), F.col(pattern))
     docs = docs.withColumn(column, found)
     known = lambda x: F.get(F.filter(names, lambda pair: pair["word"] == x), F.lit(0))["other"]
     others = F.concat(F.transform(column, lambda x: F.coalesce(known(x), surrogate(x, salted))), F.array(F.lit("")))
